@@ -44,12 +44,12 @@ def dim_awards(awards: DataFrame) -> DataFrame:
     """Award lines with the title filled down its block (within a season, in
     page order), the recipient cut at its first comma and the season key
     derived from the end year."""
-    filled = forward_fill(awards, "AWARD", ["season"], ["row_pos"], "Award")
+    filled = forward_fill(awards, "AWARD", ["season"], ["row_pos"], "filled_award")
     keyed = copy_ordinal(filled, ["season", "row_pos"])
     return keyed.select(
         stable_key("season", "row_pos", "copy_no").alias("SK"),
         name_before_comma("RECIPIENT").alias("Player"),
-        "Award",
+        F.col("filled_award").alias("Award"),
         F.col("STATS").alias("Stats"),
         season_from_end_year("season").alias("season"))
 
@@ -70,9 +70,11 @@ def dim_injuries(injuries: DataFrame) -> DataFrame:
 
 def salary_lines(salaries: DataFrame) -> DataFrame:
     """Salary lines without repeated headers, with the player name (before the
-    comma) and the season key ('2023-2024' gives '2023_24')."""
+    comma) as ``player_name`` and the season key ('2023-2024' gives '2023_24')
+    as ``s``.  (Column names are compared without case, so the player name
+    must not be called 'name' beside 'NAME'.)"""
     return (salaries.where(not_equal_to_text("NAME", "NAME"))
-            .withColumn("name", name_before_comma("NAME"))
+            .withColumn("player_name", name_before_comma("NAME"))
             .withColumn("s", season_from_span("season")))
 
 
@@ -85,23 +87,23 @@ def salary_streaks(salaries: DataFrame, track_team: bool = False) -> DataFrame:
     ``track_team`` a team change also starts a new streak.  Lines are
     distributed by player name once, and both windows reuse that layout.
     """
-    lines = salary_lines(salaries).repartition("name")
+    lines = salary_lines(salaries).repartition("player_name")
     order = [F.col("s"), F.col("row_pos")]
     tracked = ["SALARY", "TEAM"] if track_team else ["SALARY"]
-    flagged = change_flag(lines, tracked, ["name", "NAME"], order, "change_flag")
-    return running_streak(flagged, "change_flag", ["name"], order, "streak")
+    flagged = change_flag(lines, tracked, ["player_name", "NAME"], order, "change_flag")
+    return running_streak(flagged, "change_flag", ["player_name"], order, "streak")
 
 
 def salary_versions(streaks: DataFrame) -> DataFrame:
     """One version per (player, team, streak, salary text) with its inclusive
     season range and the latest season over all lines."""
-    versions = (streaks.groupBy("name", "TEAM", "streak", "SALARY")
+    versions = (streaks.groupBy("player_name", "TEAM", "streak", "SALARY")
                 .agg(F.min("s").alias("start_season"), F.max("s").alias("end_season")))
     latest = streaks.agg(F.max("s").alias("current_season"))
     # One row, so broadcasting it is free; it plays the role of a scalar subquery.
     return (versions.crossJoin(F.broadcast(latest))
-            .select(stable_key("name", "TEAM", "streak", "SALARY").alias("SK"),
-                    F.col("name").alias("Player"),
+            .select(stable_key("player_name", "TEAM", "streak", "SALARY").alias("SK"),
+                    F.col("player_name").alias("Player"),
                     F.col("TEAM").alias("team"),
                     parse_money("SALARY").alias("salary"),
                     "start_season", "end_season", "current_season"))
