@@ -360,3 +360,50 @@ def append_user_events(spark: SparkSession, source_dir: str) -> DataFrame:
     storage.append_rows(spark.createDataFrame([], schemas.USER_EVENTS), path)
     storage.append_rows(SourceTables(spark, source_dir).user_events, path)
     return storage.read_table(spark, path, schemas.USER_EVENTS)
+
+
+# --- streams ----------------------------------------------------------------
+
+def _page_stream(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    from courtlake.streaming.pages import run_page_stream
+    work = storage.fresh_folder(spark, f"stream-{kind}")
+    source = SourceTables(spark, source_dir).stream_path("web_pages")
+    return run_page_stream(spark, kind, source, f"{work}/bronze", work)
+
+
+def stream_stat_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _page_stream(spark, source_dir, "stats")
+
+
+def stream_salary_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _page_stream(spark, source_dir, "salaries")
+
+
+def stream_injury_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _page_stream(spark, source_dir, "injuries")
+
+
+def stream_award_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _page_stream(spark, source_dir, "awards")
+
+
+def stream_log_counts_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    from courtlake.streaming.logs import run_log_counts_stream
+    work = storage.fresh_folder(spark, "stream-log-counts")
+    return run_log_counts_stream(spark, SourceTables(spark, source_dir).stream_path("logs"), f"{work}/counts",
+                                 f"{work}/checkpoint")
+
+
+def stream_hourly_log_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    from courtlake.streaming.logs import run_hourly_log_table_stream
+    work = storage.fresh_folder(spark, "stream-log-table")
+    table, _ = run_hourly_log_table_stream(spark, SourceTables(spark, source_dir).stream_path("logs"),
+                                           f"{work}/table", work)
+    return table
+
+
+def stream_distinct_user_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    from courtlake.streaming.events import run_distinct_user_events_stream
+    work = storage.fresh_folder(spark, "stream-user-events")
+    return run_distinct_user_events_stream(spark, SourceTables(spark, source_dir).stream_path("user_events"),
+                                           f"{work}/distinct", f"{work}/checkpoint")

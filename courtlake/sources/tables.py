@@ -21,6 +21,11 @@ class SourceTables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """Path pattern for streaming reads: matches the table whether it is one
+        file or a folder of files (a streaming file source needs a pattern or a folder)."""
+        return f"{self.root}/{name}.parquet*"
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.SOURCES[name]).parquet(self.path(name))
 
