@@ -127,7 +127,7 @@ class Lakehouse:
         return f"{self.root}/_refresh/{run_id}/{step.layer}.{step.name}"
 
     def _is_done(self, run_id: str, step: Step) -> bool:
-        return storage.table_exists(self.spark, self._done_marker(run_id, step))
+        return storage.write_completed(self.spark, self._done_marker(run_id, step))
 
     # --- building -------------------------------------------------------------
 
@@ -135,7 +135,7 @@ class Lakehouse:
         path = self.path(step.layer, step.name)
         if step.partition_by:
             loaded = storage.guarded_load(df, path, step.partition_by)
-            if loaded == 0 and not storage.table_exists(self.spark, path):
+            if loaded == 0 and not storage.path_exists(self.spark, path):
                 storage.replace_table(df.limit(0), path, step.partition_by)
         else:
             storage.replace_table(df, path)

@@ -61,7 +61,7 @@ class HourlyLogTable:
 
     def create(self) -> "HourlyLogTable":
         """Creates the empty table with its declared schema if it does not exist."""
-        if not storage.table_exists(self.spark, self.path):
+        if not storage.path_exists(self.spark, self.path):
             empty = self.spark.createDataFrame([], HOURLY_LOG)
             storage.append_rows(empty, self.path, PARTITIONS)
             self._created = True

@@ -95,7 +95,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists (on whatever file system the path names)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def write_completed(spark: SparkSession, path: str) -> bool:
+    """Whether a full (non-partitioned-overwrite) write of ``path`` finished:
+    Spark leaves its ``_SUCCESS`` marker only when the whole job committed."""
     try:
         spark.read.text(f"{path}/_SUCCESS")
         return True
