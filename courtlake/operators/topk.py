@@ -19,7 +19,7 @@ def rows_of_top_k(df: DataFrame, key: str, score: Column, k: int) -> DataFrame:
     """Every row of the k best groups, unchanged.  The k keys are broadcast
     (k rows, bounded by the parameter), so the detail rows are never shuffled."""
     keys = top_k_keys(df, key, score, k)
-    return df.join(F.broadcast(keys), on=key, how="left_semi")
+    return df.join(F.broadcast(keys), on=key, how="left_semi").select(*df.columns)
 
 
 def rows_at_group_max(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -29,4 +29,4 @@ def rows_at_group_max(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     back on (keys, value), so a hot group is never gathered into one task.
     """
     maxima = df.groupBy(*keys).agg(F.max(value).alias(value))
-    return df.join(maxima, on=[*keys, value], how="left_semi")
+    return df.join(maxima, on=[*keys, value], how="left_semi").select(*df.columns)
