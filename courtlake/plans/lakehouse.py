@@ -19,7 +19,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from courtlake.functions.text import not_equal_to_text
 from courtlake.plans import gold, silver
@@ -31,7 +30,6 @@ REPORT = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("row_count", T.LongType(), False),
 ])
-RUN = T.StructType([T.StructField("run_id", T.StringType(), False)])
 
 
 class RefreshStopped(RuntimeError):
@@ -107,38 +105,38 @@ class Lakehouse:
         return storage.read_table(self.spark, self.path(layer, name), schema).select(*schema.fieldNames())
 
     # --- run bookkeeping ------------------------------------------------------
+    # Small text markers written atomically: the current run id, and one file
+    # per finished table holding its row count.
 
     def _run_marker(self) -> str:
         return f"{self.root}/_refresh/current"
 
     def current_run(self) -> str | None:
-        try:
-            rows = self.spark.read.schema(RUN).parquet(self._run_marker()).collect()
-        except AnalysisException:
-            return None
-        return rows[0]["run_id"] if rows else None
+        text = storage.read_marker(self.spark, self._run_marker())
+        return text.strip() if text else None
 
     def _start_run(self) -> str:
         run_id = uuid.uuid4().hex[:12]
-        self.spark.createDataFrame([(run_id,)], RUN).coalesce(1).write.mode("overwrite").parquet(self._run_marker())
+        storage.write_marker(self.spark, self._run_marker(), run_id)
         return run_id
 
     def _done_marker(self, run_id: str, step: Step) -> str:
         return f"{self.root}/_refresh/{run_id}/{step.layer}.{step.name}"
 
-    def _is_done(self, run_id: str, step: Step) -> bool:
-        return storage.write_completed(self.spark, self._done_marker(run_id, step))
+    def _done_rows(self, run_id: str, step: Step) -> int | None:
+        text = storage.read_marker(self.spark, self._done_marker(run_id, step))
+        return int(text) if text else None
 
     # --- building -------------------------------------------------------------
 
     def _store(self, step: Step, df: DataFrame) -> int:
         path = self.path(step.layer, step.name)
-        if step.partition_by:
-            loaded = storage.guarded_load(df, path, step.partition_by)
-            if loaded == 0 and not storage.path_exists(self.spark, path):
-                storage.replace_table(df.limit(0), path, step.partition_by)
-        else:
-            storage.replace_table(df, path)
+        if not step.partition_by:
+            return storage.replace_table_counted(df, path)
+        loaded = storage.guarded_load(df, path, step.partition_by)
+        if loaded == 0 and not storage.path_exists(self.spark, path):
+            storage.replace_table(df.limit(0), path, step.partition_by)
+        # partitions a load did not touch keep their rows, so count what is stored
         return self.table(step.layer, step.name).count()
 
     def run(self, resume: bool = False, stop_after: int | None = None) -> DataFrame:
@@ -148,22 +146,19 @@ class Lakehouse:
         run_id = self.current_run() if resume else None
         run_id = run_id or self._start_run()
         written = 0
+        counts: list[tuple[str, str, int]] = []
         for step in self.steps:
             df = step.build(self)
             self._schemas[(step.layer, step.name)] = df.schema
-            if self._is_done(run_id, step):
-                continue
-            if stop_after is not None and written >= stop_after:
-                raise RefreshStopped(f"stopped before {step.layer}.{step.name}")
-            rows = self._store(step, df)
-            marker = self.spark.createDataFrame([(step.layer, step.name, rows)], REPORT)
-            marker.coalesce(1).write.mode("overwrite").parquet(self._done_marker(run_id, step))
-            written += 1
-        return self.report(run_id)
-
-    def report(self, run_id: str) -> DataFrame:
-        paths = [self._done_marker(run_id, s) for s in self.steps]
-        return self.spark.read.schema(REPORT).parquet(*paths)
+            rows = self._done_rows(run_id, step)
+            if rows is None:
+                if stop_after is not None and written >= stop_after:
+                    raise RefreshStopped(f"stopped before {step.layer}.{step.name}")
+                rows = self._store(step, df)
+                storage.write_marker(self.spark, self._done_marker(run_id, step), str(rows))
+                written += 1
+            counts.append((step.layer, step.name, rows))
+        return self.spark.createDataFrame(counts, REPORT)
 
 
 def refresh_lakehouse(spark: SparkSession, source_dir: str, root: str) -> DataFrame:

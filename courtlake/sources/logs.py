@@ -68,10 +68,10 @@ class HourlyLogTable:
         return self
 
     def write(self, logs: DataFrame) -> None:
-        """Appends accepted rows, clustered by partition first so each (hour,
-        level) folder gets one file per write instead of one per task."""
+        """Appends accepted rows (clustered by hour and level, see
+        ``storage.clustered``) and rejected rows."""
         self.create()
-        storage.append_rows(accepted_log_rows(logs).repartition(*PARTITIONS), self.path, PARTITIONS)
+        storage.append_rows(accepted_log_rows(logs), self.path, PARTITIONS)
         storage.append_rows(rejected_log_rows(logs), self.quarantine_path)
 
     def read(self) -> DataFrame:

@@ -51,23 +51,40 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/courtlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Groups rows by output partition before a partitioned write, with the
+    ``rebalance`` hint: adaptive execution then sizes the write tasks, merging
+    small partitions and splitting a hot one (say a season holding a third of
+    all rows) over several tasks, so files are neither tiny nor huge."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    writer = clustered(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def replace_table_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Replaces the table and returns the rows written, counted during the write."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    obs = Observation("rows_written")
+    replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return int(obs.get["rows"])
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Creates the table on first load; later replaces only the partitions in ``df``."""
-    (df.write.mode("overwrite")
+    (clustered(df, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
+    writer = clustered(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -119,3 +136,38 @@ def materialize(df: DataFrame) -> DataFrame:
     survives the loss of the executors that computed it."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text marker atomically (a temporary file, then a rename),
+    so a reader sees either no marker or the whole text."""
+    p, fs = _fs(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex[:8]}")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    fs.mkdirs(p.getParent())
+    if fs.exists(p):
+        fs.delete(p, False)
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not publish marker {path}")
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker, or None when it does not exist."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
