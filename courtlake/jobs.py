@@ -177,7 +177,9 @@ def team_basic_stats_agg(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def most_scoring_teams(spark: SparkSession, source_dir: str, k: int = 7) -> DataFrame:
-    marts = gold.most_scoring_teams(_team_stats(silver_from_dir(spark, source_dir)), k)
+    # the input mart feeds both the ranking and the detail rows: compute it once
+    team_stats = storage.materialize(_team_stats(silver_from_dir(spark, source_dir)))
+    marts = gold.most_scoring_teams(team_stats, k)
     return _stored(spark, marts, "gold-most_scoring_teams")
 
 
@@ -191,7 +193,7 @@ def salaries_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def salaries_runaway(spark: SparkSession, source_dir: str, k: int = 15) -> DataFrame:
-    marts = gold.salaries_runaway(_salary_stats(silver_from_dir(spark, source_dir)), k)
+    marts = gold.salaries_runaway(storage.materialize(_salary_stats(silver_from_dir(spark, source_dir))), k)
     return _stored(spark, marts, "gold-salaries_runaway")
 
 
@@ -201,7 +203,8 @@ def avg_days_missed_by_team_player(spark: SparkSession, source_dir: str) -> Data
 
 def last_five_season_most_injured_teams(spark: SparkSession, source_dir: str, lo: str = "2019_20",
                                         hi: str = "2023_24", k: int = 10) -> DataFrame:
-    marts = gold.last_five_season_most_injured_teams(_days_missed(silver_from_dir(spark, source_dir)), lo, hi, k)
+    days = storage.materialize(_days_missed(silver_from_dir(spark, source_dir)))
+    marts = gold.last_five_season_most_injured_teams(days, lo, hi, k)
     return _stored(spark, marts, "gold-last_five_season_most_injured_teams")
 
 

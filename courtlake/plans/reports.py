@@ -29,7 +29,7 @@ def _busiest(df: DataFrame, column: str) -> DataFrame:
 def _rows_of(df: DataFrame, column: str, value: str | None) -> DataFrame:
     if value is not None:
         return df.where(F.col(column) == F.lit(value))
-    return df.join(F.broadcast(_busiest(df, column)), on=column, how="left_semi")
+    return df.join(F.broadcast(_busiest(df, column)), on=column, how="left_semi").select(*df.columns)
 
 
 def player_stat_history(fact: DataFrame, player: str | None = None) -> DataFrame:

@@ -75,7 +75,7 @@ class HourlyLogTable:
         storage.append_rows(rejected_log_rows(logs), self.quarantine_path)
 
     def read(self) -> DataFrame:
-        return storage.read_table(self.spark, self.path, HOURLY_LOG)
+        return storage.read_table(self.spark, self.path, HOURLY_LOG).select(*HOURLY_LOG.fieldNames())
 
     def read_quarantine(self) -> DataFrame:
         from courtlake.schemas import LOGS

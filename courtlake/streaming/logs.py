@@ -79,5 +79,5 @@ def run_hourly_log_table_stream(spark: SparkSession, source: str, table: str, wo
                 .trigger(availableNow=True).start(quarantine_path))
     accepted.awaitTermination()
     rejected.awaitTermination()
-    return (storage.read_table(spark, table, log_table.HOURLY_LOG),
+    return (storage.read_table(spark, table, log_table.HOURLY_LOG).select(*log_table.HOURLY_LOG.fieldNames()),
             storage.read_table(spark, quarantine_path, schemas.LOGS))
