@@ -312,6 +312,10 @@ def injuries_unmatched_players(spark: SparkSession, source_dir: str) -> DataFram
     return reports.injuries_unmatched_players(silver.dim_injuries(b.injuries), b.stats)
 
 
+def team_payroll_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.team_payroll_by_season(SourceTables(spark, source_dir).salaries)
+
+
 def salary_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.salary_parse_quarantine(SourceTables(spark, source_dir).salaries)
 

@@ -306,3 +306,17 @@ DISTINCT_USER_EVENTS_SQL = "SELECT DISTINCT event_id, username, userid, api_vers
 LOAD_TEAMS_SQL = "SELECT Abbreviation, Name FROM teams"
 
 LOAD_SEASONS_SQL = "SELECT * FROM seasons"
+
+TEAM_PAYROLL_BY_SEASON_SQL = """
+WITH lines AS (
+  SELECT DISTINCT RK, NAME, TEAM, SALARY, season, row_pos FROM salaries WHERE NAME IS DISTINCT FROM 'NAME'
+), typed AS (
+  SELECT split_part(season, '-', 1) || '_' || right(split_part(season, '-', 2), 2) AS season, TEAM AS team,
+         split_part(NAME, ',', 1) AS player_name,
+         TRY_CAST(replace(replace(SALARY, '$', ''), ',', '') AS DECIMAL(10,0)) AS amount
+  FROM lines
+)
+SELECT season, team, count(DISTINCT player_name) AS players, CAST(sum(amount) AS DECIMAL(20,0)) AS payroll,
+       count(*) FILTER (WHERE amount IS NULL) AS unreadable_lines
+FROM typed GROUP BY season, team
+"""

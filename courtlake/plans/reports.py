@@ -65,16 +65,23 @@ def player_career_span(stats: DataFrame) -> DataFrame:
 def best_paid_player_by_season(salary_dim: DataFrame, seasons_dim: DataFrame) -> DataFrame:
     """Highest-paid version(s) running in each season, ties kept.
 
-    Seasons are a calendar (one row per season), so they are broadcast and each
-    version is compared with every season in its task; the per-season maxima
-    are aggregated and joined back without moving the versions again.
+    A version is matched to the seasons in its range through the start year
+    of the season key ('2021_22' -> 2021): each version is exploded over the
+    years it spans and equi-joined on year, then the text range is checked,
+    so no side has to be broadcast or compared with every row of the other.
+    The per-season maxima are aggregated and joined back.
     """
-    seasons = F.broadcast(seasons_dim.select("season"))
-    versions = salary_dim.where(F.col("salary").isNotNull()).select(
-        "Player", "team", "salary", "start_season", "end_season")
-    candidates = versions.join(
-        seasons, (seasons["season"] >= versions["start_season"]) & (seasons["season"] <= versions["end_season"]),
-        "inner")
+    def start_year(c):
+        return F.substring(F.col(c), 1, 4).try_cast("int")
+
+    seasons = seasons_dim.select("season", start_year("season").alias("_year")).where(F.col("_year").isNotNull())
+    versions = (salary_dim.where(F.col("salary").isNotNull())
+                .select("Player", "team", "salary", "start_season", "end_season",
+                        start_year("start_season").alias("_from"), start_year("end_season").alias("_to"))
+                .where(F.col("_from") <= F.col("_to"))
+                .withColumn("_year", F.explode(F.sequence("_from", "_to"))))
+    candidates = (versions.join(seasons, on="_year", how="inner")
+                  .where((F.col("season") >= F.col("start_season")) & (F.col("season") <= F.col("end_season"))))
     return rows_at_group_max(candidates, ["season"], "salary").select("season", "Player", "team", "salary")
 
 
@@ -234,3 +241,15 @@ def check_injury_dates(injuries: DataFrame) -> DataFrame:
     if not report.isEmpty():
         raise InjuryDateError("injury lines with unreadable dates; see injury_date_quarantine")
     return report
+
+
+def team_payroll_by_season(salaries: DataFrame) -> DataFrame:
+    """Payroll per team and season from the salary lists: distinct players,
+    the sum of readable salaries and the number of lines whose amount is
+    unreadable.  Lines landed twice (equal in every column) count once."""
+    lines = (salary_lines(salaries).dropDuplicates(["RK", "NAME", "TEAM", "SALARY", "season", "row_pos"])
+             .withColumn("amount", parse_money("SALARY")))
+    return lines.groupBy(F.col("s").alias("season"), F.col("TEAM").alias("team")).agg(
+        F.count_distinct("player_name").alias("players"),
+        F.sum("amount").cast("decimal(20,0)").alias("payroll"),
+        F.count(F.when(F.col("amount").isNull(), 1)).alias("unreadable_lines"))

@@ -28,6 +28,7 @@ CASES = {
     "salary_streaks": ref.SALARY_STREAKS_SQL,
     "salary_by_position": ref.SALARY_BY_POSITION_SQL,
     "salary_parse_quarantine": ref.SALARY_PARSE_QUARANTINE_SQL,
+    "team_payroll_by_season": ref.TEAM_PAYROLL_BY_SEASON_SQL,
     "unresolved_team_codes": ref.UNRESOLVED_TEAM_CODES_SQL,
     "repeated_stat_lines": ref.REPEATED_STAT_LINES_SQL,
     "player_career_span": ref.PLAYER_CAREER_SPAN_SQL,
