@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ class Step:
     name: str
     build: Callable[["Lakehouse"], DataFrame]
     partition_by: list[str] = field(default_factory=list)
+    needs: list[tuple[str, str]] = field(default_factory=list)
 
 
 def _steps() -> list[Step]:
@@ -54,6 +56,7 @@ def _steps() -> list[Step]:
     def g(name):
         return lambda lh: lh.table("gold", name)
 
+    dims = [("silver", n) for n in ("dim_teams", "dim_seasons", "dim_salary", "dim_awards", "dim_injuries")]
     return [
         Step("bronze", "teams", lambda lh: lh.src.teams),
         Step("bronze", "seasons", lambda lh: lh.src.seasons),
@@ -61,32 +64,41 @@ def _steps() -> list[Step]:
         Step("bronze", "salaries", lambda lh: lh.src.salaries.where(not_equal_to_text("NAME", "NAME")), ["season"]),
         Step("bronze", "injuries", lambda lh: lh.src.injuries.where(not_equal_to_text("PLAYER", "PLAYER")), ["flag"]),
         Step("bronze", "stats", lambda lh: lh.src.stats, ["season", "season_phase"]),
-        Step("silver", "dim_teams", lambda lh: silver.dim_teams(b("teams")(lh))),
-        Step("silver", "dim_seasons", lambda lh: silver.dim_seasons(b("seasons")(lh))),
-        Step("silver", "dim_awards", lambda lh: silver.dim_awards(b("awards")(lh))),
-        Step("silver", "dim_injuries", lambda lh: silver.dim_injuries(b("injuries")(lh))),
-        Step("silver", "dim_salary", lambda lh: silver.dim_salary(b("salaries")(lh))),
+        Step("silver", "dim_teams", lambda lh: silver.dim_teams(b("teams")(lh)), needs=[("bronze", "teams")]),
+        Step("silver", "dim_seasons", lambda lh: silver.dim_seasons(b("seasons")(lh)), needs=[("bronze", "seasons")]),
+        Step("silver", "dim_awards", lambda lh: silver.dim_awards(b("awards")(lh)), needs=[("bronze", "awards")]),
+        Step("silver", "dim_injuries", lambda lh: silver.dim_injuries(b("injuries")(lh)),
+             needs=[("bronze", "injuries")]),
+        Step("silver", "dim_salary", lambda lh: silver.dim_salary(b("salaries")(lh)), needs=[("bronze", "salaries")]),
         Step("silver", "stats", lambda lh: silver.fact_stats(
             b("stats")(lh), s("dim_teams")(lh), s("dim_seasons")(lh), s("dim_salary")(lh),
-            s("dim_awards")(lh), s("dim_injuries")(lh)), ["season", "season_phase"]),
-        Step("gold", "team_basic_stats_agg", lambda lh: gold.team_basic_stats_agg(s("stats")(lh), s("dim_teams")(lh))),
-        Step("gold", "most_scoring_teams", lambda lh: gold.most_scoring_teams(g("team_basic_stats_agg")(lh))),
-        Step("gold", "mvp_stats", lambda lh: gold.mvp_stats(s("stats")(lh), s("dim_awards")(lh))),
+            s("dim_awards")(lh), s("dim_injuries")(lh)), ["season", "season_phase"],
+            needs=[("bronze", "stats"), *dims]),
+        Step("gold", "team_basic_stats_agg", lambda lh: gold.team_basic_stats_agg(s("stats")(lh), s("dim_teams")(lh)),
+             needs=[("silver", "stats"), ("silver", "dim_teams")]),
+        Step("gold", "most_scoring_teams", lambda lh: gold.most_scoring_teams(g("team_basic_stats_agg")(lh)),
+             needs=[("gold", "team_basic_stats_agg")]),
+        Step("gold", "mvp_stats", lambda lh: gold.mvp_stats(s("stats")(lh), s("dim_awards")(lh)),
+             needs=[("silver", "stats"), ("silver", "dim_awards")]),
         Step("gold", "salaries_stats", lambda lh: gold.salaries_stats(
-            s("stats")(lh), s("dim_salary")(lh), s("dim_teams")(lh))),
-        Step("gold", "salaries_runaway", lambda lh: gold.salaries_runaway(g("salaries_stats")(lh))),
+            s("stats")(lh), s("dim_salary")(lh), s("dim_teams")(lh)),
+            needs=[("silver", "stats"), ("silver", "dim_salary"), ("silver", "dim_teams")]),
+        Step("gold", "salaries_runaway", lambda lh: gold.salaries_runaway(g("salaries_stats")(lh)),
+             needs=[("gold", "salaries_stats")]),
         Step("gold", "avg_days_missed_by_team_player", lambda lh: gold.avg_days_missed_by_team_player(
-            s("stats")(lh), s("dim_injuries")(lh), s("dim_seasons")(lh), s("dim_teams")(lh))),
+            s("stats")(lh), s("dim_injuries")(lh), s("dim_seasons")(lh), s("dim_teams")(lh)),
+            needs=[("silver", "stats"), ("silver", "dim_injuries"), ("silver", "dim_seasons"), ("silver", "dim_teams")]),
         Step("gold", "last_five_season_most_injured_teams", lambda lh: gold.last_five_season_most_injured_teams(
-            g("avg_days_missed_by_team_player")(lh))),
+            g("avg_days_missed_by_team_player")(lh)), needs=[("gold", "avg_days_missed_by_team_player")]),
     ]
 
 
 class Lakehouse:
     """The stored layers under ``root``, fed from the source tables in ``source_dir``."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str, parallel: int = 4):
         self.spark = spark
+        self.parallel = parallel
         self.src = SourceTables(spark, source_dir)
         self.root = root.rstrip("/")
         self.steps = _steps()
@@ -142,23 +154,41 @@ class Lakehouse:
     def run(self, resume: bool = False, stop_after: int | None = None) -> DataFrame:
         """Builds every table not yet done in the current run (a new run unless
         ``resume``); ``stop_after`` stops after that many tables were written
-        by this call.  Returns the report of the run."""
+        by this call.  Returns the report of the run.
+
+        A table starts as soon as every table it reads is done; independent
+        tables (the bronze loads, the dimensions, the first gold marts) are
+        submitted from ``self.parallel`` threads, which Spark runs as
+        concurrent jobs sharing the executors.
+        """
         run_id = self.current_run() if resume else None
         run_id = run_id or self._start_run()
-        written = 0
-        counts: list[tuple[str, str, int]] = []
+        counts: dict[tuple[str, str], int] = {}
         for step in self.steps:
-            df = step.build(self)
-            self._schemas[(step.layer, step.name)] = df.schema
             rows = self._done_rows(run_id, step)
-            if rows is None:
-                if stop_after is not None and written >= stop_after:
-                    raise RefreshStopped(f"stopped before {step.layer}.{step.name}")
-                rows = self._store(step, df)
-                storage.write_marker(self.spark, self._done_marker(run_id, step), str(rows))
-                written += 1
-            counts.append((step.layer, step.name, rows))
-        return self.spark.createDataFrame(counts, REPORT)
+            if rows is not None:
+                counts[(step.layer, step.name)] = rows
+        pending = [st for st in self.steps if (st.layer, st.name) not in counts]
+        budget = len(pending) if stop_after is None else stop_after
+        while pending:
+            ready = [st for st in pending if all(n in counts for n in st.needs)][:budget]
+            if not ready:
+                raise RefreshStopped(f"stopped before {pending[0].layer}.{pending[0].name}")
+            with ThreadPoolExecutor(max_workers=min(self.parallel, len(ready))) as pool:
+                done = list(pool.map(lambda st: (st, self._build_and_store(run_id, st)), ready))
+            for st, rows in done:
+                counts[(st.layer, st.name)] = rows
+            budget -= len(done)
+            pending = [st for st in pending if (st.layer, st.name) not in counts]
+        report = [(st.layer, st.name, counts[(st.layer, st.name)]) for st in self.steps]
+        return self.spark.createDataFrame(report, REPORT)
+
+    def _build_and_store(self, run_id: str, step: Step) -> int:
+        df = step.build(self)
+        self._schemas[(step.layer, step.name)] = df.schema
+        rows = self._store(step, df)
+        storage.write_marker(self.spark, self._done_marker(run_id, step), str(rows))
+        return rows
 
 
 def refresh_lakehouse(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
