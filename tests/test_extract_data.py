@@ -143,3 +143,98 @@ def test_injury_lines(pages, web_pages):
             parts.setdefault((text(kind).replace(" ", "_"),), []).extend(
                 ((detail, i), line) for i, line in enumerate(lines))
     assert spark_rows(extract.extract_injury_rows(web_pages)) == number(parts)
+
+
+def all_fetches(path):
+    return pq.read_table(path).to_pylist()
+
+
+def test_current_fetches_and_history(data_root, scale, web_pages):
+    from courtlake.sources.pages import current_page_fetches
+    rows = all_fetches(os.path.join(data_root, scale, "web_pages.parquet"))
+    cur = current_pages(os.path.join(data_root, scale, "web_pages.parquet"))
+    want = sorted((url, r["page_id"], sum(1 for x in rows if x["url"] == url),
+                   sum(1 for x in rows if x["url"] == url and json.loads(x["body"]).get("status") == "error"))
+                  for url, (r, _) in cur.items())
+    got = sorted((r.url, r.page_id, r.fetches, r.failures) for r in current_page_fetches(web_pages).collect())
+    assert got == want
+
+
+def clean(value):
+    if value.startswith("http"):
+        return value
+    return value.replace('\\"', "").replace("//", "").replace("www.", "https://")
+
+
+def test_option_links(pages, web_pages):
+    want = []
+    for url, (r, html) in pages.items():
+        award = "/history/awards/_/year/" in url
+        if not (url.endswith("/salaries") or award):
+            continue
+        for pos, (attrs, label) in enumerate(re.findall(r"<option([^>]*)>(.*?)</option>", html), start=1):
+            value = re.search(r'\svalue="([^"]*)"', attrs).group(1)
+            if value == "#":
+                continue
+            if award and not ("_/year" in value and re.fullmatch(r"\s*-?\d+\s*", label) and int(label) >= 2000):
+                continue
+            want.append((r["page_id"], pos, clean(value), text(label)))
+    got = [tuple(x) for x in extract.season_option_links(web_pages).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_stats_season_links(pages, web_pages):
+    want = set()
+    for url, (r, html) in pages.items():
+        if "/stats/player/" not in url:
+            continue
+        root = url[:url.index("/stats/player") + len("/stats/player")]
+        for param, label in re.findall(r'<option data-param-value="([^"]*)"[^>]*>(.*?)</option>', html):
+            if re.fullmatch(r"\d{4}\|\d", param):
+                year, kind = param.split("|")
+                want.add((f"{root}/_/season/{year}/seasontype/{kind}", year, kind,
+                          "_".join(reversed(text(label).split(" "))).replace("-", "_")))
+    got = {tuple(x) for x in extract.stats_season_links(web_pages).collect()}
+    assert got == want
+
+
+def test_injury_links_and_followups(pages, web_pages):
+    want = sorted((r["page_id"], extract.SITE + href, text(kind)) for url, (r, html) in pages.items()
+                  if url.endswith("/injury")
+                  for href, kind in re.findall(r'<td[^>]*><a href="([^"]*)">(.*?)</a></td>', html))
+    assert sorted(tuple(x) for x in extract.injury_type_links(web_pages).collect()) == want
+    want = []
+    for url, (r, html) in pages.items():
+        if not (url.endswith("/salaries") or re.search(r"/salaries/_/year/[0-9]+$", url)):
+            continue
+        m = re.search(r'class="page-numbers">\s*(\d+)\s+of\s+(\d+)', html)
+        if m:
+            i, n = int(m.group(1)), int(m.group(2))
+            sep = "/_/page/" if url.endswith("salaries") else "/page/"
+            want += [(r["page_id"], k, f"{url}{sep}{k}") for k in range(i + 1, n + 1)]
+    assert sorted(tuple(x) for x in extract.salary_page_followups(web_pages).collect()) == sorted(want)
+
+
+def test_header_names_and_quarantine(pages, web_pages):
+    want = {}
+    for url, (r, html) in pages.items():
+        if "/salaries" in url:
+            seen = []
+            for t in (text(c) for c in re.findall(r"<td width=[^>]*>(.*?)</td>", html)):
+                if t not in seen:
+                    seen.append(t)
+            want[r["page_id"]] = ("salaries", seen)
+        elif "/history/awards/_/year/" in url:
+            cells = [text(c) for row in re.findall(r"<tr[^>]*>(.*?)</tr>", html)
+                     for c in re.findall(r"<td[^>]*>(.*?)</td>", row)]
+            want[r["page_id"]] = ("awards", cells[1:4])
+        elif "/injury/" in url:
+            want[r["page_id"]] = ("injuries", [text(h) for h in re.findall(r"<th[^>]*>(.*?)</th>", html)])
+        elif "/stats/player/" in url:
+            want[r["page_id"]] = ("stats", [text(h) for h in re.findall(r"<th[^>]*>(.*?)</th>", html)])
+    got = {r.page_id: (r.kind, list(r.headers)) for r in extract.page_header_names(web_pages).collect()}
+    assert got == want
+    rejected = {r.page_id for r in extract.page_quarantine(web_pages).collect()}
+    ragged_salary = {r["page_id"] for url, (r, html) in pages.items() if "/salaries/_/year/" in url
+                     and len(re.findall(r"<td[^>]*>", html)) % 4}
+    assert ragged_salary <= rejected
