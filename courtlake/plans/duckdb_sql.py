@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: an independent statement of what queries return.
+"""The same queries stated in SQL for DuckDB: an independent statement of what they return.
 
 Each constant is one query over the landed tables registered as views under
 their own names (teams, seasons, stats, salaries, injuries, awards, logs,

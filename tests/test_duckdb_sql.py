@@ -1,4 +1,4 @@
-"""The Spark jobs agree with the reference SQL run by DuckDB on the sf0.01 tables."""
+"""The Spark jobs agree with the same queries stated in DuckDB SQL, on the sf0.01 tables."""
 
 import datetime as dt
 import decimal
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from courtlake import jobs
-from courtlake.plans import reference_sql as ref
+from courtlake.plans import duckdb_sql as ref
 
 CASES = {
     "dim_teams": ref.DIM_TEAMS_SQL,
@@ -76,7 +76,7 @@ def duck(data_root):
 
 
 @pytest.mark.parametrize("name", list(CASES))
-def test_matches_reference_sql(spark, duck, data_root, name):
+def test_matches_duckdb_sql(spark, duck, data_root, name):
     want = duck.execute(CASES[name]).fetchall()
     got = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01")).collect()
     assert len(got) == len(want)
