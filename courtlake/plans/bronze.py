@@ -60,8 +60,15 @@ def load_page_lines(kind: str, batch: DataFrame, table_path: str) -> int:
 
 
 def load_pages(kind: str, pages: DataFrame, table_path: str) -> int:
-    """Extracts lines of one kind from landed pages and loads them."""
-    return load_page_lines(kind, EXTRACTORS[kind](pages), table_path)
+    """Extracts lines of one kind from landed pages and loads them; pages
+    rejected for their shape are reported in ``<table>_rejected_pages``
+    (replaced on every load), while the other pages still load.  The pages
+    are parsed once for both."""
+    frame_of, lines_of, rejects_of = extract.KINDS[kind]
+    frame = frame_of(pages)
+    rows = load_page_lines(kind, lines_of(frame), table_path)
+    storage.replace_table(rejects_of(frame), f"{table_path}_rejected_pages")
+    return rows
 
 
 def reload_stat_partitions(spark: SparkSession, pages: DataFrame, table_path: str, lo: str = "2020_21") -> DataFrame:

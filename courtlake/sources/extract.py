@@ -133,7 +133,11 @@ def award_pages(pages: DataFrame) -> DataFrame:
 def extract_award_rows(pages: DataFrame) -> DataFrame:
     """Award lines (AWARD, RECIPIENT, STATS, season, row_pos) of the current
     award pages; ragged pages give no lines."""
-    p = award_pages(pages).where(F.col("fits"))
+    return award_page_lines(award_pages(pages))
+
+
+def award_page_lines(award_page_frame: DataFrame) -> DataFrame:
+    p = award_page_frame.where(F.col("fits"))
     lines = number_lines(p, "lines", ["season"], [F.col("url")])
     return lines.select(*[F.col(f"_line.{c}").alias(c) for c in AWARD_COLUMNS], "season", "row_pos")
 
@@ -162,7 +166,11 @@ def salary_pages(pages: DataFrame) -> DataFrame:
 def extract_salary_rows(pages: DataFrame) -> DataFrame:
     """Salary lines of every page of every season, without repeated headers,
     numbered per season in (base url, page number, position) order."""
-    p = salary_pages(pages).where(F.col("fits"))
+    return salary_page_lines(salary_pages(pages))
+
+
+def salary_page_lines(salary_page_frame: DataFrame) -> DataFrame:
+    p = salary_page_frame.where(F.col("fits"))
     base, k = salary_page_order(F.col("url"))
     lines = number_lines(p, "lines", ["season"], [base, k, F.col("url")])
     return lines.select(*[F.col(f"_line.{c}").alias(c) for c in SALARY_COLUMNS], "season", "row_pos")
@@ -205,7 +213,11 @@ def injury_pages(pages: DataFrame, site: str = SITE) -> DataFrame:
 def extract_injury_rows(pages: DataFrame, site: str = SITE) -> DataFrame:
     """Injury lines of the detail pages linked from the injury index, tagged
     with the link's injury type (spaces made '_'), numbered per type."""
-    p = injury_pages(pages, site).where(F.col("fits"))
+    return injury_page_lines(injury_pages(pages, site))
+
+
+def injury_page_lines(injury_page_frame: DataFrame) -> DataFrame:
+    p = injury_page_frame.where(F.col("fits"))
     lines = number_lines(p, "lines", ["injury"], [F.col("url")], page_key="link_key")
     return lines.select(*[F.col(f"_line.{c}").alias(c) for c in INJURY_COLUMNS], "injury", "row_pos")
 
@@ -257,7 +269,11 @@ def stats_pages(pages: DataFrame) -> DataFrame:
 
 def extract_stat_rows(pages: DataFrame) -> DataFrame:
     """Player stat lines of the current stats pages, numbered per (season, phase)."""
-    p = stats_pages(pages).where(F.col("fits") & F.col("season").isNotNull())
+    return stats_page_lines(stats_pages(pages))
+
+
+def stats_page_lines(stats_page_frame: DataFrame) -> DataFrame:
+    p = stats_page_frame.where(F.col("fits") & F.col("season").isNotNull())
     lines = number_lines(p, "lines", ["season", "season_phase"], [F.col("url")])
     return lines.select(*[F.col(f"_line.{c}").alias(c) for c in STAT_COLUMNS], "season", "season_phase", "row_pos")
 
@@ -323,16 +339,37 @@ def page_header_names(pages: DataFrame) -> DataFrame:
     return p.select("page_id", "kind", headers.alias("headers"))
 
 
+def _rejects(page_frame: DataFrame, reason) -> DataFrame:
+    return page_frame.where(~F.col("fits")).select("page_id", "url", reason.alias("reason"))
+
+
+def award_rejects(award_page_frame: DataFrame) -> DataFrame:
+    return _rejects(award_page_frame, F.lit("award cells after the title and headers do not divide into lines of 3"))
+
+
+def salary_rejects(salary_page_frame: DataFrame) -> DataFrame:
+    return _rejects(salary_page_frame, F.lit("salary cell count does not divide into lines of 4"))
+
+
+def injury_rejects(injury_page_frame: DataFrame) -> DataFrame:
+    return _rejects(injury_page_frame, F.lit("injury line without exactly 5 values")).distinct()
+
+
+def stats_rejects(stats_page_frame: DataFrame) -> DataFrame:
+    return _rejects(stats_page_frame, F.when(F.col("odd_rows"), F.lit("odd number of stats table rows"))
+                    .otherwise(F.lit("stats line not 22 values wide")))
+
+
 def page_quarantine(pages: DataFrame, site: str = SITE) -> DataFrame:
     """Current fetches that the four extractions reject for their shape."""
-    awards = award_pages(pages).where(~F.col("fits")).select(
-        "page_id", "url", F.lit("award cells after the title and headers do not divide into lines of 3")
-        .alias("reason"))
-    salaries = salary_pages(pages).where(~F.col("fits")).select(
-        "page_id", "url", F.lit("salary cell count does not divide into lines of 4").alias("reason"))
-    injuries = injury_pages(pages, site).where(~F.col("fits")).select(
-        "page_id", "url", F.lit("injury line without exactly 5 values").alias("reason")).distinct()
-    stats = stats_pages(pages).where(~F.col("fits")).select(
-        "page_id", "url", F.when(F.col("odd_rows"), F.lit("odd number of stats table rows"))
-        .otherwise(F.lit("stats line not 22 values wide")).alias("reason"))
-    return awards.unionByName(salaries).unionByName(injuries).unionByName(stats)
+    return (award_rejects(award_pages(pages)).unionByName(salary_rejects(salary_pages(pages)))
+            .unionByName(injury_rejects(injury_pages(pages, site))).unionByName(stats_rejects(stats_pages(pages))))
+
+
+# Per kind of page: the page frame (parsed once), its lines and its rejects.
+KINDS = {
+    "awards": (award_pages, award_page_lines, award_rejects),
+    "salaries": (salary_pages, salary_page_lines, salary_rejects),
+    "injuries": (injury_pages, injury_page_lines, injury_rejects),
+    "stats": (stats_pages, stats_page_lines, stats_rejects),
+}
