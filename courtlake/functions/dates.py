@@ -35,3 +35,13 @@ def utc_hour(c: str | Column) -> Column:
     """Truncates a timestamp to its hour in UTC, whatever the session time zone."""
     secs = F.unix_seconds(col_of(c))
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
+
+
+def register_sql_functions(spark) -> None:
+    """Makes the date readers callable by name from Spark SQL in this session:
+    ``parse_long_date('5 March 2021')`` and ``parse_dmy_date('01-10-2000')``.
+    They are SQL functions over built-ins, so they stay inside generated code."""
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION parse_long_date(s STRING) RETURNS DATE "
+              "RETURN try_to_date(s, 'd MMMM yyyy')")
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION parse_dmy_date(s STRING) RETURNS DATE "
+              "RETURN try_to_date(s, 'dd-MM-yyyy')")

@@ -75,6 +75,12 @@ def replace_table_counted(df: DataFrame, path: str, partition_by: list[str] | No
     return int(obs.get["rows"])
 
 
+def replace_table_as(spark: SparkSession, sql: str, path: str, partition_by: list[str] | None = None) -> int:
+    """Materialises a SQL query (CTEs welcome) over the session's views as the
+    table at ``path``, replacing what it held; returns the rows written."""
+    return replace_table_counted(spark.sql(sql), path, partition_by)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Creates the table on first load; later replaces only the partitions in ``df``."""
     (clustered(df, partition_by).write.mode("overwrite")

@@ -19,3 +19,16 @@ def test_partition_values_stay_text(spark, scratch):
                           path, ["season"])
     read = storage.read_table(spark, path, spark.createDataFrame([], "AWARD string, season string, row_pos long").schema)
     assert dict(read.dtypes)["season"] == "string"
+
+
+def test_replace_table_as_sql_and_sql_date_functions(spark, scratch):
+    import datetime as dt
+    from courtlake.functions.dates import register_sql_functions
+    register_sql_functions(spark)
+    spark.createDataFrame([("5 March 2021",), ("soon",)], "d string").createOrReplaceTempView("landed_dates")
+    path = f"{scratch}/dates"
+    rows = storage.replace_table_as(
+        spark, "WITH parsed AS (SELECT parse_long_date(d) AS day FROM landed_dates) SELECT * FROM parsed", path)
+    assert rows == 2
+    got = sorted((r.day is None, r.day) for r in spark.read.parquet(path).collect())
+    assert got == [(False, dt.date(2021, 3, 5)), (True, None)]
