@@ -66,18 +66,24 @@ def rows_key(rows):
     return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """A folder of tables: a regular sample, and one with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(data_root):
+def duck(tables):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_root, 'sf0.01', t)}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables, t)}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("name", list(CASES))
-def test_matches_duckdb_sql(spark, duck, data_root, name):
+def test_matches_duckdb_sql(spark, duck, tables, name):
     want = duck.execute(CASES[name]).fetchall()
-    got = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01")).collect()
+    got = getattr(jobs, name)(spark, tables).collect()
     assert len(got) == len(want)
     assert rows_key(got) == rows_key(want)
