@@ -363,10 +363,8 @@ def approx_users_per_command(spark: SparkSession, source_dir: str) -> DataFrame:
 def append_user_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Creates an empty user event table with the declared schema, appends the
     landed batch to it and returns the table."""
-    path = storage.fresh_folder(spark, "user-events")
-    storage.append_rows(spark.createDataFrame([], schemas.USER_EVENTS), path)
-    storage.append_rows(SourceTables(spark, source_dir).user_events, path)
-    return storage.read_table(spark, path, schemas.USER_EVENTS)
+    return events.append_user_events(SourceTables(spark, source_dir).user_events,
+                                     storage.fresh_folder(spark, "user-events"))
 
 
 # --- streams ----------------------------------------------------------------

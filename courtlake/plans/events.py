@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtlake import schemas
 from courtlake.functions.dates import utc_hour
+from courtlake.sources import storage
 
 
 def log_counts_by_hour(logs: DataFrame) -> DataFrame:
@@ -35,3 +37,14 @@ def approx_users_per_command(user_events: DataFrame, rsd: float = 0.01) -> DataF
     """
     return user_events.groupBy("command").agg(
         F.approx_count_distinct("userid", rsd).cast("bigint").alias("users_approx"))
+
+
+def append_user_events(events: DataFrame, path: str) -> DataFrame:
+    """Appends a batch of user events to the table at ``path``, creating it with
+    the declared schema (all columns optional) when it is missing; what the
+    table holds is kept, so the same batch appended twice is held twice."""
+    spark = events.sparkSession
+    if not storage.path_exists(spark, path):
+        storage.append_rows(spark.createDataFrame([], schemas.USER_EVENTS), path)
+    storage.append_rows(events.select(*schemas.USER_EVENTS.fieldNames()), path)
+    return storage.read_table(spark, path, schemas.USER_EVENTS)

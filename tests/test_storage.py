@@ -32,3 +32,13 @@ def test_replace_table_as_sql_and_sql_date_functions(spark, scratch):
     assert rows == 2
     got = sorted((r.day is None, r.day) for r in spark.read.parquet(path).collect())
     assert got == [(False, dt.date(2021, 3, 5)), (True, None)]
+
+
+def test_appending_keeps_what_the_table_holds(spark, scratch, sample_dir):
+    from courtlake.plans.events import append_user_events
+    from courtlake.sources.tables import SourceTables
+    batch = SourceTables(spark, sample_dir).user_events
+    path = f"{scratch}/events"
+    first = append_user_events(batch, path).count()
+    assert first == batch.count()
+    assert append_user_events(batch, path).count() == 2 * first
