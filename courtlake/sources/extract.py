@@ -61,13 +61,14 @@ def parsed(current: DataFrame) -> DataFrame:
     """Adds the page's element lists as column ``el`` and drops the html.
 
     Parsing costs CPU per byte far beyond what a shuffle size suggests, so the
-    pages are spread by page id over ``spark.sql.shuffle.partitions`` tasks
-    first; an explicit count keeps adaptive execution from packing them into
-    one.  (Spreading by url would be dropped: the current-fetch choice already
-    hash-partitions by url, and that shuffle is what adaptive execution packs.)
+    pages are spread over ``spark.sql.shuffle.partitions`` tasks first; an
+    explicit count keeps adaptive execution from packing them into one.  The
+    spread hashes a hash of the page id: plain page id (or url) would match the
+    partitioning the current-fetch choice already produced, so Spark would
+    drop the repartition and keep that, packed, layout.
     """
     tasks = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = current.repartition(tasks, "page_id")
+    spread = current.repartition(tasks, F.xxhash64("page_id"))
     return spread.withColumn("el", page_elements(F.col("html"))).drop("html")
 
 

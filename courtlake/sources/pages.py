@@ -32,24 +32,29 @@ def current_fetches(pages: DataFrame, url_filter: Column | None = None, with_his
     """One row per url that has a successful fetch: page_id, url, label,
     fetched_at and html of its current fetch.
 
-    The choice is an aggregate (``max_by`` on (fetched_at, page_id)) rather
-    than a window, so map-side partial aggregation keeps one candidate page
-    per url per task before the shuffle.  With ``with_history`` the number of
-    fetches and of failed fetches per url are added.
+    The winner of each url is chosen on a narrow frame (url, page_id,
+    fetched_at, status) with hash aggregates: the latest successful time, then
+    the largest page_id at that time.  Only the winning rows' bodies are then
+    unwrapped, pulled in by page id through a shuffled hash join, so page html
+    is never sorted.  With ``with_history`` the number of fetches and of
+    failed fetches per url are added.
     """
     rows = pages if url_filter is None else pages.where(url_filter)
-    rows = unwrap(rows)
-    ok = F.col("status") == F.lit("ok")
-    rank = F.when(ok, F.struct(F.col("fetched_at"), F.col("page_id")))
-    picked = F.struct("page_id", "label", "fetched_at", "html")
-    aggs = [F.max_by(picked, rank).alias("_cur")]
-    if with_history:
-        aggs += [F.count(F.lit(1)).alias("fetches"),
-                 F.count(F.when(F.col("status") == F.lit("error"), 1)).alias("failures")]
-    grouped = rows.groupBy("url").agg(*aggs).where(F.col("_cur").isNotNull())
-    extra = ["fetches", "failures"] if with_history else []
-    return grouped.select(F.col("_cur.page_id").alias("page_id"), "url", F.col("_cur.label").alias("label"),
-                          F.col("_cur.fetched_at").alias("fetched_at"), F.col("_cur.html").alias("html"), *extra)
+    narrow = rows.select("url", "page_id", "fetched_at",
+                         F.get_json_object(F.col("body"), "$.status").alias("status"))
+    ok = narrow.where(F.col("status") == F.lit("ok"))
+    latest = ok.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    winners = (ok.join(latest, on=["url", "fetched_at"], how="inner")
+               .groupBy("url").agg(F.max("page_id").alias("page_id")))
+    chosen = rows.join(winners.select("page_id").hint("shuffle_hash"), on="page_id", how="left_semi")
+    current = unwrap(chosen).select("page_id", "url", "label", "fetched_at", "html")
+    if not with_history:
+        return current
+    history = narrow.groupBy("url").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count(F.when(F.col("status") == F.lit("error"), 1)).alias("failures"))
+    return current.join(history, on="url", how="inner").select(
+        "page_id", "url", "label", "fetched_at", "html", "fetches", "failures")
 
 
 def current_page_fetches(pages: DataFrame) -> DataFrame:
