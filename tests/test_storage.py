@@ -42,3 +42,17 @@ def test_appending_keeps_what_the_table_holds(spark, scratch, sample_dir):
     first = append_user_events(batch, path).count()
     assert first == batch.count()
     assert append_user_events(batch, path).count() == 2 * first
+
+
+def test_log_table_drops_only_what_it_created(spark, scratch, sample_dir):
+    import pytest
+    from courtlake.sources import logs as log_table
+    from courtlake.sources.tables import SourceTables
+    made = log_table.HourlyLogTable(spark, f"{scratch}/logs").create()
+    made.write(SourceTables(spark, sample_dir).logs)
+    assert made.read().count() + made.read_quarantine().count() == SourceTables(spark, sample_dir).logs.count()
+    other = log_table.HourlyLogTable(spark, f"{scratch}/logs")
+    with pytest.raises(PermissionError):
+        other.drop()
+    made.drop()
+    assert not storage.path_exists(spark, f"{scratch}/logs")
