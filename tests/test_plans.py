@@ -35,3 +35,10 @@ def test_log_reads_prune_partitions_and_columns(spark, sample_dir, scratch):
     assert files and all("level=INFO" in r.file_path for r in files)
     assert sum(r.rows for r in files) == df.count()
     table.drop()
+
+
+def test_current_fetch_choice_never_sorts_pages(spark, sample_dir):
+    from courtlake.sources.pages import current_page_fetches
+    plan = plan_text(current_page_fetches(SourceTables(spark, sample_dir).web_pages))
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
+    assert "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
