@@ -203,8 +203,9 @@ def similar_groups(docs: DataFrame, words: int = WORDS, similarity: int = SIMILA
     index = stored(index_entries(texts, words, similarity), "set-index")
     first = index.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))
     first = stored(first, "distinct-sets")
-    entries = (index.join(first.select(F.col("first").alias("doc_id"), "set"), ["doc_id", "set"], "left_semi")
-               .select("doc_id", F.explode("entries").alias("entry")))
+    copies = index.where("set is not null").join(first, "set").where("doc_id != first").select("doc_id", "set")
+    entries = (index.join(stored(copies, "equal-sets"), ["doc_id", "set"], "left_anti")
+               .select("doc_id", F.explode("entries").alias("entry")).repartition("entry"))  # one shuffle serves both uses
     hubs = (entries.groupBy("entry").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n"))
             .where("n > 1").select("entry", "hub"))
     buckets = stored(entries.join(hubs.hint("shuffle_hash"), "entry"), "buckets")
