@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +70,8 @@ def scheme(band: int, similarity: int) -> Scheme:
     best = None
     for loose in range((differ + 2) // 2 + 1):
         segments = max(differ + 1 - loose, loose)
-        unused = 0 if segments == 1 else int(np.ceil(1.5 * segments * np.exp(-low / segments)))
+        empty = segments * np.exp(-low / segments)  # as expected for the smallest sets
+        unused = 0 if segments == 1 else int(np.ceil(empty + 3 * np.sqrt(empty)))
         segments += 2 * unused  # either set may leave out as many
         size = low / segments
         cost = segments + loose * size + segments * COLLISION * shared ** size
@@ -129,8 +131,9 @@ def gram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def index_entries(docs: DataFrame, words: int, similarity: int) -> DataFrame:
-    """Per row: doc_id, n_shingles, a digest of its set, and its index entries."""
+    """Per row: its number, doc_id, n_shingles, a digest of its set, and its index entries."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
         for rows in text_blocks(batches):
             sizes, digests, entries = [], [], []
             for grams in gram_sets(rows.column("text"), words):
@@ -139,11 +142,13 @@ def index_entries(docs: DataFrame, words: int, similarity: int) -> DataFrame:
                 entries.append(signatures(grams, similarity).view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(e) for e in entries])])
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                [pa.array(row + np.arange(len(rows))), rows.column("doc_id"), pa.array(sizes, pa.int64()),
+                 pa.array(digests, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(entries)))],
-                ["doc_id", "n_shingles", "set", "entries"])
+                ["row", "doc_id", "n_shingles", "set", "entries"])
+            row += len(rows)
 
-    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, set binary, entries array<bigint>")
+    return docs.mapInArrow(run, "row bigint, doc_id bigint, n_shingles bigint, set binary, entries array<bigint>")
 
 
 def sets_of(docs: DataFrame, words: int) -> DataFrame:
@@ -201,17 +206,17 @@ def similar_groups(docs: DataFrame, words: int = WORDS, similarity: int = SIMILA
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     index = stored(index_entries(texts, words, similarity), "set-index")
-    first = index.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))
-    first = stored(first, "distinct-sets")
-    copies = index.where("set is not null").join(first, "set").where("doc_id != first").select("doc_id", "set")
-    entries = (index.join(stored(copies, "equal-sets"), ["doc_id", "set"], "left_anti")
-               .select("doc_id", F.explode("entries").alias("entry")).repartition("entry"))  # one shuffle serves both uses
+    first = stored(index.where("set is not null").groupBy("set").agg(
+        F.min("doc_id").alias("first"), F.min_by("row", "doc_id").alias("row")), "distinct-sets")
+    copies = stored(index.select("row", "set").join(first.withColumnRenamed("row", "kept"), "set")
+                    .where("row != kept").select("row"), "equal-sets")
+    entries = (index.join(copies, "row", "left_anti").select("doc_id", F.explode("entries").alias("entry"))
+               .repartition("entry"))  # one shuffle serves both uses below
     hubs = (entries.groupBy("entry").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n"))
             .where("n > 1").select("entry", "hub"))
     buckets = stored(entries.join(hubs.hint("shuffle_hash"), "entry"), "buckets")
     near = buckets.select("doc_id").distinct()
-    sets = stored(sets_of(texts.join(stored(near, "near-documents"), "doc_id", "left_semi"), words)
-                  .dropDuplicates(["doc_id"]), "candidate-sets")
+    sets = stored(sets_of(texts.join(stored(near, "near-documents"), "doc_id", "left_semi"), words), "candidate-sets")
     tested = stored(buckets.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
                     .distinct(), "hub-pairs")
     links = stored(similar_pairs(tested, sets, similarity), "hub-links")
@@ -226,7 +231,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, similarity: int = SIMILA
               .select(F.col("doc_id").alias("a"), "b").distinct().join(tested, ["a", "b"], "left_anti"))
     more = stored(similar_pairs(across, sets, similarity), "cross-links")
     group = components(links.unionByName(more))
-    return (index.join(first, "set", "left").join(group, F.col("first") == F.col("node"), "left")
+    return (index.join(first.drop("row"), "set", "left").join(group, F.col("first") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
 
 
