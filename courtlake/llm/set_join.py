@@ -4,8 +4,9 @@ The universe of n-grams is hashed into segments, as many as the size of a set
 asks for.  Two similar sets of about the same size differ in few n-grams, so by the
 pigeonhole principle some segment differs in none, or in one at most where
 segments also index their one-deletion neighbourhoods.  How many segments are of
-which kind is settled by cost for each band of sizes.  Every candidate pair is
-verified on the whole sets.
+which kind is settled by cost for each band of sizes.  There are some to spare, so
+each set leaves out those of its entries that most others share, such as parts of
+widespread passages.  Every candidate pair is verified on the whole sets.
 
 Groups of copies don't become pairs: equal sets are joined as one, members of a
 bucket are compared with one of them first, and only those still in different
@@ -25,7 +26,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlake.llm.blocks import stored, text_blocks
@@ -34,6 +35,8 @@ WORDS = 5
 SIMILARITY = 80  # per cent
 BAND = 1.4  # largest to smallest size of a band
 PASSAGE = 60  # n-grams of a passage that unrelated documents may share
+LARGE = 1000  # n-grams; segments of larger sets hardly ever lie within one shared passage
+BAND_BITS = 6  # of an index entry, its lowest ones
 COLLISION = 20  # cost of a segment made of such n-grams only, in index entries
 MIX = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(0xFFFFFFFF)
@@ -45,7 +48,7 @@ class Scheme(NamedTuple):
     band: int
     segments: int
     loose: int
-    unused: int  # empty segments that a set may leave out of the index
+    spare: int  # entries that each set may leave out
 
 
 def band_start(band: int) -> int:
@@ -68,15 +71,15 @@ def scheme(band: int, similarity: int) -> Scheme:
     differ = 2 * (100 - similarity) * high // (100 + similarity)
     shared = min(0.9, PASSAGE / low)
     best = None
-    for loose in range((differ + 2) // 2 + 1):
+    for loose in range((differ + 2) // 2 + 1 if low < LARGE else 1):
         segments = max(differ + 1 - loose, loose)
-        empty = segments * np.exp(-low / segments)  # as expected for the smallest sets
-        unused = 0 if segments == 1 else int(np.ceil(empty + 3 * np.sqrt(empty)))
-        segments += 2 * unused  # either set may leave out as many
+        weak = segments * (1 + low / segments) * np.exp(-low / segments)  # segments of one n-gram or none
+        spare = 0 if segments == 1 else int(np.ceil(weak + np.sqrt(weak)))
+        segments += 2 * spare  # either set may leave out as many
         size = low / segments
         cost = segments + loose * size + segments * COLLISION * shared ** size
         if best is None or cost < best[0]:
-            best = cost, Scheme(band, segments, loose, unused)
+            best = cost, Scheme(band, segments, loose, spare)
     return best[1]
 
 
@@ -100,11 +103,10 @@ def signatures(grams: np.ndarray, similarity: int) -> np.ndarray:
         low, high = (np.bincount(segment, half, s.segments).astype(np.uint64)  # exact below 2^21 n-grams a segment
                      for half in (tokens & HALF, tokens >> np.uint64(32)))
         sums = low + (high << np.uint64(32))
-        label = np.arange(s.segments, dtype=np.uint64) + np.uint64(s.band << 40)
-        empty = np.flatnonzero(np.bincount(segment, minlength=s.segments) == 0)[:s.unused]
-        found.append(np.delete(mixed(sums + label * MIX), empty))
+        label = np.arange(s.segments, dtype=np.uint64) * MIX
         near = segment < s.loose
-        found.append(mixed(sums[segment[near]] - tokens[near] + label[segment[near]] * MIX))
+        entries = np.concatenate([mixed(sums + label), mixed(sums[segment[near]] - tokens[near] + label[segment[near]])])
+        found.append((entries << np.uint64(BAND_BITS)) | np.uint64(s.band))
     return np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
 
 
@@ -157,18 +159,23 @@ def sets_of(docs: DataFrame, words: int) -> DataFrame:
             sets = [grams.view(np.int64) for grams in gram_sets(rows.column("text"), words)]
             ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                                                pa.array(np.concatenate(sets)))], ["doc_id", "grams"])
+                [rows.column("doc_id"), pa.array(np.diff(ends)),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets)))],
+                ["doc_id", "size", "grams"])
 
-    return docs.mapInArrow(run, "doc_id bigint, grams array<bigint>")
+    return docs.mapInArrow(run, "doc_id bigint, size bigint, grams array<bigint>")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar."""
+    """Those of the pairs (a, b) whose whole sets are similar; sets of too different sizes aren't compared."""
+    sizes = sets.select("doc_id", "size")
+    comparable = stored(
+        pairs.join(sizes.toDF("a", "left"), "a").join(sizes.toDF("b", "right"), "b")
+        .where(100 * F.least("left", "right") >= similarity * F.greatest("left", "right")).select("a", "b"), "comparable")
     both = F.size(F.array_intersect("left", "right"))
     either = F.size("left") + F.size("right") - both
-    return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("right")), "b")
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("left")), "a")
+    grams = sets.select("doc_id", "grams")
+    return (comparable.join(grams.toDF("b", "right"), "b").join(grams.toDF("a", "left"), "a")
             .where(100 * both >= similarity * either).select("a", "b"))
 
 
@@ -212,9 +219,15 @@ def similar_groups(docs: DataFrame, words: int = WORDS, similarity: int = SIMILA
                     .where("row != kept").select("row"), "equal-sets")
     entries = (index.join(copies, "row", "left_anti").select("doc_id", F.explode("entries").alias("entry"))
                .repartition("entry"))  # one shuffle serves both uses below
-    hubs = (entries.groupBy("entry").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1").select("entry", "hub"))
-    buckets = stored(entries.join(hubs.hint("shuffle_hash"), "entry"), "buckets")
+    crowd = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
+    shared = stored(entries.join(crowd.hint("shuffle_hash"), "entry"), "shared-entries")
+    band = F.col("entry").bitwiseAND((1 << BAND_BITS) - 1)
+    spare = F.element_at(F.array(*(F.lit(scheme(b, similarity).spare) for b in range(1 << BAND_BITS))), band.cast("int") + 1)
+    rank = F.row_number().over(Window.partitionBy("doc_id", band).orderBy(F.desc("crowd"), "entry"))
+    kept = stored(shared.withColumn("rank", rank).where(F.col("rank") > spare).select("entry", "doc_id"), "kept-entries")
+    hubs = (kept.groupBy("entry").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+            .where("hub != last").select("entry", "hub"))
+    buckets = stored(kept.join(hubs, "entry"), "buckets")
     near = buckets.select("doc_id").distinct()
     sets = stored(sets_of(texts.join(stored(near, "near-documents"), "doc_id", "left_semi"), words), "candidate-sets")
     tested = stored(buckets.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
