@@ -90,7 +90,7 @@ def days_missed_per_fact_row(fact: DataFrame, injuries_dim: DataFrame) -> DataFr
         "SKStats", "SKTeam", "season", F.explode("SKInjuries").alias("injury_key"))
     return (exploded.join(days, on="injury_key", how="inner")
             .groupBy("SKStats", "SKTeam", "season")
-            .agg(F.sum("days").cast("int").alias("d")))
+            .agg(F.sum("days").cast("bigint").alias("d")))
 
 
 def avg_days_missed_by_team_player(fact: DataFrame, injuries_dim: DataFrame, seasons_dim: DataFrame,
@@ -102,7 +102,7 @@ def avg_days_missed_by_team_player(fact: DataFrame, injuries_dim: DataFrame, sea
     players = fact.groupBy("SKTeam", "season").agg(F.count_distinct("PlayerName").alias("players"))
     names = teams_dim.select(F.col("SK").alias("SKTeam"), F.col("Name").alias("TeamName"))
     lengths = seasons_dim.select("season", "season_length_days")
-    total = F.coalesce(F.col("days"), F.lit(0)).cast("decimal(38,0)")
+    total = F.coalesce(F.col("days"), F.lit(0)).cast("decimal(20,0)")
     return (players.join(days, on=["SKTeam", "season"], how="left")
             .join(names, on="SKTeam", how="inner")
             .join(lengths, on="season", how="inner")

@@ -142,13 +142,9 @@ class Lakehouse:
     # --- building -------------------------------------------------------------
 
     def _store(self, step: Step, df: DataFrame) -> int:
-        path = self.path(step.layer, step.name)
-        if not step.partition_by:
-            return storage.replace_table_counted(df, path)
-        loaded = storage.guarded_load(df, path, step.partition_by)
-        if loaded == 0 and not storage.path_exists(self.spark, path):
-            storage.replace_table(df.limit(0), path, step.partition_by)
-        # partitions a load did not touch keep their rows, so count what is stored
+        """Replaces the whole table, so rows that left the source leave it too; the
+        count comes from the written files' footers."""
+        storage.replace_table(df, self.path(step.layer, step.name), step.partition_by)
         return self.table(step.layer, step.name).count()
 
     def run(self, resume: bool = False, stop_after: int | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """The application log as a stream: hourly counts and the hourly table.
 
-Counts are a stateful windowed aggregation on event time with a watermark
-that allows rows to arrive days late; every micro-batch emits the groups it
-updated, stored per batch so a replayed batch overwrites its own output, and
+Counts are a stateful windowed aggregation on event time.  It has no watermark,
+so no row is too late to count; the state is one small row per hour and level.
+Every micro-batch emits the groups it updated, stored per batch so a replayed batch overwrites its own output, and
 the table is read as the latest count of each group.  The hourly table is a
 file sink, whose commit log gives exactly-once output across restarts.
 """
@@ -17,9 +17,6 @@ from courtlake import schemas
 from courtlake.sources import logs as log_table
 from courtlake.sources import storage
 
-# Rows can carry event times up to three days before rows already seen.
-ALLOWED_LATENESS = "4 days"
-
 HOURLY_COUNTS = T.StructType([
     T.StructField("hour", T.TimestampType()),
     T.StructField("level", T.StringType()),
@@ -35,10 +32,9 @@ def _log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def hourly_counts_stream(logs: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+def hourly_counts_stream(logs: DataFrame) -> DataFrame:
     """Running counts per UTC hour (a one-hour event-time window) and level."""
     return (logs.where(F.col("event_time").isNotNull())
-            .withWatermark("event_time", lateness)
             .groupBy(F.window("event_time", "1 hour"), "level")
             .agg(F.count(F.lit(1)).alias("events"))
             .select(F.col("window.start").alias("hour"), "level", "events"))

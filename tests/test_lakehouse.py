@@ -35,3 +35,12 @@ def test_rerun_changes_nothing(spark, sample_dir, scratch):
     second = report(lakehouse.refresh_lakehouse(spark, sample_dir, root))
     again = lakehouse.Lakehouse(spark, sample_dir, root).table("silver", "stats").collect()
     assert first == second and sorted(map(str, fact)) == sorted(map(str, again))
+
+
+def test_full_refresh_drops_partitions_that_left_the_source(spark, sample_dir, scratch):
+    house = lakehouse.Lakehouse(spark, sample_dir, scratch)
+    step = next(s for s in house.steps if (s.layer, s.name) == ("bronze", "stats"))
+    stats = house.src.stats
+    house._store(step, stats)
+    fewer = stats.where("season != '2020_21'")
+    assert house._store(step, fewer) == house.table("bronze", "stats").count() == fewer.count() < stats.count()

@@ -64,3 +64,13 @@ def test_distinct_user_events_stream(spark, sample_dir, scratch):
     out = run_distinct_user_events_stream(spark, f"{scratch}/ue", f"{scratch}/out", f"{scratch}/ck",
                                           max_files_per_trigger=1)
     assert rows(out) == rows(events.distinct_user_events(ue))
+
+
+def test_log_counts_keep_rows_that_arrive_weeks_late(spark, scratch):
+    # made-up log lines: the second file is a month older than the first
+    day = "2025-11-{:02d} 10:15:00"
+    for name, stamp in (("a", day.format(30)), ("b", day.format(1)), ("c", day.format(29))):
+        (spark.sql(f"select 'INFO' level, timestamp'{stamp}' event_time, 'x' message, cast(null as array<string>) call_stack")
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/landing/{name}"))
+        counts = run_log_counts_stream(spark, f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/state", 1)
+    assert [r["events"] for r in counts.collect()] == [1, 1, 1]
