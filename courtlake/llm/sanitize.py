@@ -95,7 +95,7 @@ def base_spans(text: str) -> list[Span]:
 
 def term_spans(text: str, terms: list[str] | None, base: list[Span]) -> list[Span]:
     """Whole-word occurrences of the terms outside the base spans."""
-    if not terms:
+    if terms is None:
         return []
     wanted, covered = set(terms), sorted((s, e) for _, s, e in base)
     found = [m.span() for m in WORD.finditer(text) if m[0].lower() in wanted]

@@ -123,10 +123,10 @@ def gram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         rolled[:-n] = rolled[:-n] * MIX + word[n:]
     ends = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())]).tolist()
     for start, end in pairwise(ends):
-        if end - start >= words:
-            yield np.unique(mixed(rolled[start:end - words + 1]))
-        elif end == start or blank[start]:
+        if end == start or blank[start]:
             yield np.empty(0, np.uint64)
+        elif end - start >= words:
+            yield np.unique(mixed(rolled[start:end - words + 1]))
         else:
             in_order = mixed(word[start:end] + np.arange(end - start, dtype=np.uint64))
             yield mixed(in_order.sum(keepdims=True) + np.uint64(end - start))

@@ -37,7 +37,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, folder: str) -> D
                 ids, starts = table.encode(rows.column("text"))
                 out.write(np.insert(ids, starts[1:], end_id).astype(id_type(end_id)).tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(rows)), pa.array(np.arange(ordinal, ordinal + len(rows))),
+                    [pa.array([name] * len(rows), pa.string()), pa.array(np.arange(ordinal, ordinal + len(rows))),
                      rows.column("doc_id")], ["file", "ordinal", "doc_id"])
                 ordinal += len(rows)
 
@@ -63,7 +63,7 @@ def count_tokens(paths: DataFrame, end_id: int, block_tokens: int = BLOCK_TOKENS
             for name in rows.column("file").to_pylist():
                 with files.read(name) as source:
                     count = -(-source.size() // (kind.itemsize * block_tokens))
-                yield pa.RecordBatch.from_arrays([pa.array([name] * count), pa.array(range(count), pa.int64())],
+                yield pa.RecordBatch.from_arrays([pa.array([name] * count, pa.string()), pa.array(range(count), pa.int64())],
                                                  ["file", "block"])
 
     def separators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +74,7 @@ def count_tokens(paths: DataFrame, end_id: int, block_tokens: int = BLOCK_TOKENS
                     ids = np.frombuffer(source.read(block_tokens * kind.itemsize), kind)
                 ends = np.flatnonzero(ids == end_id) + block * block_tokens
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(ends)), pa.array([block] * len(ends), pa.int64()),
+                    [pa.array([name] * len(ends), pa.string()), pa.array([block] * len(ends), pa.int64()),
                      pa.array(range(len(ends)), pa.int64()), pa.array(ends),
                      pa.array([None, *(ends[:-1] + 1).tolist()][:len(ends)], pa.int64())],
                     ["file", "block", "nth", "end", "start"])
