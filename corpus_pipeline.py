@@ -8,6 +8,7 @@ returns the packed pieces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtlake.llm import exact_dedup, language, packing, sanitize, set_join
 from courtlake.llm.blocks import documents, stored
@@ -31,7 +32,8 @@ def drop_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replaces personal data and the terms that disclose it."""
-    return sanitize.sanitize(docs)
+    clean = sanitize.sanitize(docs)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
