@@ -45,3 +45,9 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
 def texts_of(rows: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts as Python strings, a null as an empty one."""
     return pc.fill_null(rows.column(column), "").to_pylist()
+
+
+def dealt(listed: DataFrame, *by: str, each: int = 1) -> DataFrame:
+    """Deals a stored list of files or blocks out to tasks, ``each`` rows to a task.  Without
+    a number of tasks, adaptive execution would put so small a table into a single one."""
+    return listed.repartitionByRange(max(1, -(-listed.count() // each)), *by)

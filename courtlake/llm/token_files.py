@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlake.llm import files
-from courtlake.llm.blocks import stored, text_blocks
+from courtlake.llm.blocks import dealt, stored, text_blocks
 from courtlake.llm.encoder import encoder
 from courtlake.sources import storage
 
 BLOCK_TOKENS = 1 << 21
+TASK_BLOCKS = 8
 
 
 def write_token_files(docs: DataFrame, path: str, end_id: int, folder: str) -> DataFrame:
@@ -79,7 +80,8 @@ def count_tokens(paths: DataFrame, end_id: int, block_tokens: int = BLOCK_TOKENS
                      pa.array([None, *(ends[:-1] + 1).tolist()][:len(ends)], pa.int64())],
                     ["file", "block", "nth", "end", "start"])
 
-    found = stored(paths.select("file").mapInArrow(blocks, "file string, block bigint").repartition("file", "block")
+    listed = stored(dealt(paths.select("file"), "file").mapInArrow(blocks, "file string, block bigint"), "token-blocks")
+    found = stored(dealt(listed, "file", "block", each=TASK_BLOCKS)
                    .mapInArrow(separators, "file string, block bigint, nth bigint, end bigint, start bigint"),
                    "separators")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -99,5 +101,6 @@ def document_token_counts(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     tokens; separators spelled out in a text are ordinary text.
     """
     order = write_token_files(docs, path, end_id, storage.fresh_folder(docs.sparkSession, "token-files"))
-    return order.join(count_tokens(order.select("file").distinct(), end_id), ["file", "ordinal"]).select(
+    written = stored(order.select("file").distinct(), "token-files-written")
+    return order.join(count_tokens(written, end_id), ["file", "ordinal"]).select(
         "doc_id", "n_tokens", "file", "start")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.llm import files
-from courtlake.llm.blocks import stored, text_blocks
+from courtlake.llm.blocks import dealt, stored, text_blocks
 from courtlake.llm.exact_dedup import mark_copies
 from courtlake.sources import storage
 
@@ -151,7 +151,7 @@ def read_archives(paths: DataFrame) -> DataFrame:
                             [pa.array(c, k) for c, k in zip(zip(*found), kinds)],
                             ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return paths.select("file").repartition("file").mapInArrow(run, RECORDS)
+    return dealt(paths.select("file"), "file").mapInArrow(run, RECORDS)
 
 
 def archive_pages(pages: DataFrame, date: str) -> DataFrame:
