@@ -76,9 +76,25 @@ class _PageReader(HTMLParser):
         self._option: dict | None = None
         self._option_text: list[str] = []
         self._pager: list[str] | None = None
+        self._pager_tag: str | None = None
         self._pager_depth = 0
 
+    def _close_option(self) -> None:
+        if self._option is not None:
+            self._option["text"] = "".join(self._option_text)
+            self.options.append(self._option)
+            self._option = None
+
+    def _close_pager(self) -> None:
+        if self._pager is not None:
+            self.page_numbers = "".join(self._pager)
+            self._pager = None
+
     def _close_cell(self) -> None:
+        """Ends the open data or header cell; HTML lets pages leave out its end tag."""
+        if self._th is not None:
+            self.headers.append("".join(self._th))
+            self._th = None
         if self._cell is None:
             return
         if self._anchor is not None:
@@ -107,6 +123,7 @@ class _PageReader(HTMLParser):
                           "has_width": "width" in a, "in_row": self._row is not None}
             self._cell_text = []
         elif tag == "th":
+            self._close_cell()
             self._th = []
         elif tag == "span" and self._cell is not None and self._cell["span"] is None:
             self._span = []
@@ -116,28 +133,25 @@ class _PageReader(HTMLParser):
                 self._link = []
                 self._cell["href"] = a.get("href")
         elif tag == "option":
+            self._close_option()
             self._option = {"value": a.get("value"), "param": a.get("data-param-value")}
             self._option_text = []
         if self._pager is not None:
-            self._pager_depth += 1
+            self._pager_depth += tag == self._pager_tag
         elif "page-numbers" in (a.get("class") or "").split() and self.page_numbers is None:
-            self._pager, self._pager_depth = [], 1
+            self._pager, self._pager_tag, self._pager_depth = [], tag, 1
 
     def handle_endtag(self, tag):
-        if self._pager is not None:
+        if self._pager is not None and tag == self._pager_tag:
             self._pager_depth -= 1
             if self._pager_depth == 0:
-                self.page_numbers = "".join(self._pager)
-                self._pager = None
-        if tag == "td":
+                self._close_pager()
+        if tag in ("td", "th"):
             self._close_cell()
         elif tag == "tr":
             self._close_row()
         elif tag == "table":
             self._close_row()
-        elif tag == "th" and self._th is not None:
-            self.headers.append("".join(self._th))
-            self._th = None
         elif tag == "span" and self._span is not None:
             self._cell["span"] = "".join(self._span)
             self._span = None
@@ -147,10 +161,8 @@ class _PageReader(HTMLParser):
             if self._link is not None:
                 self._cell["link"] = "".join(self._link)
                 self._link = None
-        elif tag == "option" and self._option is not None:
-            self._option["text"] = "".join(self._option_text)
-            self.options.append(self._option)
-            self._option = None
+        elif tag in ("option", "select"):
+            self._close_option()
 
     def handle_data(self, data):
         if self._cell is not None:
@@ -170,6 +182,8 @@ class _PageReader(HTMLParser):
 
     def result(self) -> dict:
         self._close_row()
+        self._close_option()
+        self._close_pager()
         return {"cells": self.cells, "rows": self.rows, "headers": self.headers,
                 "options": self.options, "links": self.links, "page_numbers": self.page_numbers}
 

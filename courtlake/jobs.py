@@ -316,6 +316,14 @@ def team_payroll_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.team_payroll_by_season(SourceTables(spark, source_dir).salaries)
 
 
+def salary_cap_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.salary_cap_usage(SourceTables(spark, source_dir).salaries)
+
+
+def award_stat_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.award_stat_lines(silver.dim_awards(SourceTables(spark, source_dir).awards))
+
+
 def salary_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.salary_parse_quarantine(SourceTables(spark, source_dir).salaries)
 

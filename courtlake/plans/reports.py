@@ -7,7 +7,7 @@ so the lookup stays a distributed plan rather than a value pulled to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlake.functions.dates import is_readable_long_date
@@ -253,3 +253,24 @@ def team_payroll_by_season(salaries: DataFrame) -> DataFrame:
         F.count_distinct("player_name").alias("players"),
         F.sum("amount").cast("decimal(20,0)").alias("payroll"),
         F.count(F.when(F.col("amount").isNull(), 1)).alias("unreadable_lines"))
+
+
+def salary_cap_usage(salaries: DataFrame) -> DataFrame:
+    """Each team's payroll as a share of the season's highest.  Lines landed twice count
+    once; unreadable salaries add nothing, and a season without any has no shares."""
+    lines = salary_lines(salaries).dropDuplicates(salaries.columns)
+    payrolls = lines.groupBy(F.col("s").alias("season"), F.col("TEAM").alias("team")).agg(
+        F.coalesce(F.sum(parse_money("SALARY")), F.lit(0)).cast("decimal(20,0)").alias("payroll"))
+    highest = F.max("payroll").over(Window.partitionBy("season")).cast("double")
+    return payrolls.withColumn("share", F.when(highest > 0, F.col("payroll").cast("double") / highest))
+
+
+def award_stat_lines(awards_dim: DataFrame) -> DataFrame:
+    """Points, rebounds and assists per game, read from the stats text of each award
+    ('27.1 PPG, 8.0 RPG'); NULL where the text gives no such figure."""
+    def figure(unit: str) -> Column:
+        text = F.regexp_extract("Stats", rf"(?i)([0-9]+(?:\.[0-9]+)?) *{unit}(?!\p{{L}})", 1)
+        return text.try_cast("decimal(5,1)")
+
+    return awards_dim.select("Player", "Award", "season", figure("PPG").alias("points_per_game"),
+                             figure("RPG").alias("rebounds_per_game"), figure("APG").alias("assists_per_game"))

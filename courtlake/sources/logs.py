@@ -3,7 +3,9 @@
 Required fields (level, event_time, message) are checked before writing:
 rows missing one go to a quarantine table instead.  ``event_hour`` is the
 event time truncated to the hour in UTC and, with ``level``, is the
-partitioning, so reads by level and time range prune whole folders.
+partitioning, so reads by level and time range prune whole folders.  Folders
+are named by whole UTC hours since 1970 and by the level behind a dash: such
+names mean the same in every time zone, and an empty level stays apart from NULL.
 """
 
 from __future__ import annotations
@@ -24,7 +26,12 @@ HOURLY_LOG = T.StructType([
     T.StructField("call_stack", T.ArrayType(T.StringType()), True),
     T.StructField("event_hour", T.TimestampType(), False),
 ])
-PARTITIONS = ["event_hour", "level"]
+PARTITIONS = ["utc_hour", "level_folder"]
+STORED = T.StructType([
+    *(HOURLY_LOG[c] for c in ("event_time", "message", "call_stack")),
+    T.StructField("utc_hour", T.LongType()),
+    T.StructField("level_folder", T.StringType()),
+])
 
 
 def has_required(logs: DataFrame) -> Column:
@@ -45,6 +52,19 @@ def rejected_log_rows(logs: DataFrame) -> DataFrame:
     return logs.where(~has_required(logs)).select("level", "event_time", "message", "call_stack")
 
 
+def as_stored(accepted: DataFrame) -> DataFrame:
+    return accepted.select("event_time", "message", "call_stack",
+                           F.floor(F.unix_seconds("event_time") / 3600).alias("utc_hour"),
+                           F.concat(F.lit("-"), "level").alias("level_folder"))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path``; conditions on event_hour and level reach the folder names."""
+    return storage.read_table(spark, path, STORED).select(
+        F.expr("substring(level_folder, 2)").alias("level"), "event_time", "message", "call_stack",
+        F.timestamp_seconds(F.col("utc_hour") * 3600).alias("event_hour"))
+
+
 class HourlyLogTable:
     """A log table folder and its quarantine folder.
 
@@ -63,7 +83,7 @@ class HourlyLogTable:
         """Creates the empty table with its declared schema if it does not exist."""
         if not storage.path_exists(self.spark, self.path):
             empty = self.spark.createDataFrame([], HOURLY_LOG)
-            storage.append_rows(empty, self.path, PARTITIONS)
+            storage.append_rows(as_stored(empty), self.path, PARTITIONS)
             self._created = True
         return self
 
@@ -71,11 +91,11 @@ class HourlyLogTable:
         """Appends accepted rows (clustered by hour and level, see
         ``storage.clustered``) and rejected rows."""
         self.create()
-        storage.append_rows(accepted_log_rows(logs), self.path, PARTITIONS)
+        storage.append_rows(as_stored(accepted_log_rows(logs)), self.path, PARTITIONS)
         storage.append_rows(rejected_log_rows(logs), self.quarantine_path)
 
     def read(self) -> DataFrame:
-        return storage.read_table(self.spark, self.path, HOURLY_LOG).select(*HOURLY_LOG.fieldNames())
+        return read_stored(self.spark, self.path)
 
     def read_quarantine(self) -> DataFrame:
         from courtlake.schemas import LOGS

@@ -66,7 +66,7 @@ def run_hourly_log_table_stream(spark: SparkSession, source: str, table: str, wo
     """Writes accepted rows into the hourly table and rejected rows into its
     quarantine, both as exactly-once file sinks; returns both tables."""
     logs = _log_stream(spark, source, max_files_per_trigger)
-    accepted = (log_table.accepted_log_rows(logs).writeStream.format("parquet")
+    accepted = (log_table.as_stored(log_table.accepted_log_rows(logs)).writeStream.format("parquet")
                 .partitionBy(*log_table.PARTITIONS).option("checkpointLocation", f"{work}/accepted")
                 .trigger(availableNow=True).start(table))
     quarantine_path = f"{table}_quarantine"
@@ -75,5 +75,5 @@ def run_hourly_log_table_stream(spark: SparkSession, source: str, table: str, wo
                 .trigger(availableNow=True).start(quarantine_path))
     accepted.awaitTermination()
     rejected.awaitTermination()
-    return (storage.read_table(spark, table, log_table.HOURLY_LOG).select(*log_table.HOURLY_LOG.fieldNames()),
+    return (log_table.read_stored(spark, table),
             storage.read_table(spark, quarantine_path, schemas.LOGS))

@@ -25,5 +25,13 @@ def test_unclosed_cells_are_closed():
     assert [[c["text"] for c in r["cells"]] for r in page["rows"]] == [["a", "b"], ["c"]]
 
 
+def test_omitted_end_tags_and_line_breaks():
+    page = parse_page('<p class="page-numbers">2<br> of <img src="x"> 5</p><select><option value="1">A<option value="2">B'
+                      "</select><table><tr><th>H<th>I<tr><td>c</table><select><option>last")
+    assert [o["text"] for o in page["options"]] == ["A", "B", "last"]
+    assert page["headers"] == ["H", "I"] and [c["text"] for c in page["cells"]] == ["c"]
+    assert page["page_numbers"] == "2 of  5"
+
+
 def test_missing_page():
     assert parse_page(None) is None

@@ -30,9 +30,9 @@ def test_log_reads_prune_partitions_and_columns(spark, sample_dir, scratch):
     plan = plan_text(df)
     assert "PartitionFilters: [isnotnull(level" in plan and "ReadSchema: struct<message:string>" in plan
     ranged = log_table.messages_by_level(table.read(), "INFO", "2025-11-02 00:00:00", "2025-11-03 00:00:00")
-    assert "event_hour" in plan_text(ranged).split("PartitionFilters:")[1].split("]")[0]
+    assert "utc_hour" in plan_text(ranged).split("PartitionFilters:")[1].split("]")[0]
     files = log_table.scan_files(table.read(), "INFO").collect()
-    assert files and all("level=INFO" in r.file_path for r in files)
+    assert files and all("level_folder=-INFO" in r.file_path for r in files)
     assert sum(r.rows for r in files) == df.count()
     table.drop()
 

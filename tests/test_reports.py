@@ -65,3 +65,22 @@ def test_player_lookup_defaults_to_busiest_player(spark, sample_dir):
     assert rows and len({r.PlayerName for r in rows}) == 1
     seasons = [r.season for r in rows]
     assert seasons == sorted(seasons, reverse=True)
+
+
+def test_salary_cap_usage(spark):
+    line = lambda rk, name, team, salary, pos: (rk, name, team, salary, "2023-2024", pos)
+    # made-up salary lines; the first landed twice
+    rows = [line("1", "Ann, G", "HAR", "$40", 1)] * 2 + [line("2", "Bo, C", "HAR", "soon", 2), line("3", "Cy, F", "OAK", "$10", 3),
+            line("4", "Di, F", "ELM", None, 4), line("RK", "NAME", "TEAM", "SALARY", 5)]
+    salaries = spark.createDataFrame(rows, "RK string, NAME string, TEAM string, SALARY string, season string, row_pos long")
+    found = reports.salary_cap_usage(salaries).collect()
+    assert {(r.season, r.team): (int(r.payroll), r.share) for r in found} == {
+        ("2023_24", "HAR"): (40, 1.0), ("2023_24", "OAK"): (10, 0.25), ("2023_24", "ELM"): (0, 0.0)}
+
+
+def test_award_stat_lines(spark):
+    texts = ["27.1 PPG, 8.0 RPG; 51 point game vs HAR", "9.25apg 3 ppgs 4 PPG", "55-27", None, "123456 RPG"]
+    awards = spark.createDataFrame([("Ann", "MVP", "2023_24", t) for t in texts],
+                                   "Player string, Award string, season string, Stats string")
+    found = [tuple(None if x is None else float(x) for x in r[3:]) for r in reports.award_stat_lines(awards).collect()]
+    assert found == [(27.1, 8.0, None), (4.0, None, 9.3), (None,) * 3, (None,) * 3, (None,) * 3]

@@ -44,6 +44,23 @@ def test_appending_keeps_what_the_table_holds(spark, scratch, sample_dir):
     assert append_user_events(batch, path).count() == 2 * first
 
 
+def test_log_table_keeps_hours_and_levels_in_any_time_zone(spark, scratch):
+    # made-up log lines around the end of summer time in New York, where 01:30 comes twice
+    rows = spark.sql("""select level, timestamp_seconds(1762061400 + 3600 * n) event_time, 'x' message,
+                        cast(null as array<string>) call_stack from values ('', 0), ('INFO', 0), ('', 1) as t(level, n)""")
+    from courtlake.sources import logs as log_table
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        table = log_table.HourlyLogTable(spark, f"{scratch}/zones").create()
+        table.write(rows)
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = table.read().selectExpr("level", "unix_seconds(event_hour) hour").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(map(tuple, got)) == [("", 1762059600), ("", 1762063200), ("INFO", 1762059600)]
+
+
 def test_log_table_drops_only_what_it_created(spark, scratch, sample_dir):
     import pytest
     from courtlake.sources import logs as log_table
