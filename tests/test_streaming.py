@@ -9,6 +9,7 @@ from courtlake.streaming.events import run_distinct_user_events_stream
 from courtlake.streaming.logs import run_hourly_log_table_stream, run_log_counts_stream
 from courtlake.streaming.pages import run_page_stream
 from courtlake.sources import logs as log_table
+from pages import SITE, award_page, injury_index, injury_page, pages_df
 
 
 def split_into_files(df, folder, pieces, order):
@@ -74,3 +75,31 @@ def test_log_counts_keep_rows_that_arrive_weeks_late(spark, scratch):
          .coalesce(1).write.mode("append").parquet(f"{scratch}/landing/{name}"))
         counts = run_log_counts_stream(spark, f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/state", 1)
     assert [r["events"] for r in counts.collect()] == [1, 1, 1]
+
+
+def streamed_in_turn(spark, kind, folder, batches):
+    """Loads the batches of fetches one after another; returns the table and the batch load of them all."""
+    for i, batch in enumerate(batches):
+        pages_df(spark, batch).coalesce(1).write.parquet(f"{folder}/{kind}/landing/{i}")
+        table = run_page_stream(spark, kind, f"{folder}/{kind}/landing/*", f"{folder}/{kind}/out", f"{folder}/{kind}/work")
+    every = bronze.EXTRACTORS[kind](pages_df(spark, [row for batch in batches for row in batch]))
+    return rows(table), rows(every.select(*table.columns))
+
+
+def test_injury_type_dropped_from_the_index_leaves_the_table(spark, scratch):
+    index, line = f"{SITE}/league/0/injury", ["A B", "HAR", "1 March 2021", "5 March 2021", "4"]
+    first = [(1, index, None, 0, injury_index(["Knee", "Sore Back"])),
+             (2, f"{index}/knee", None, 0, injury_page([line])),
+             (3, f"{index}/sore-back", None, 0, injury_page([line]))]
+    table, expected = streamed_in_turn(spark, "injuries", scratch, [first, [(4, index, None, 9, injury_index(["Knee"]))]])
+    assert table == expected and len(table) == 1
+
+
+def test_page_that_moves_to_another_season_leaves_the_old_one(spark, scratch):
+    def fetch(page_id, url_year, label, minutes):
+        url = f"{SITE}/league/0/history/awards/_/year/{url_year}"
+        return page_id, url, label, minutes, award_page(label, [("MVP", f"Winner {page_id}, HAR", "")])
+
+    batches = [[fetch(1, 2020, "2020", 0)], [fetch(2, 2020, "2021", 5)], [fetch(3, 2019, "2020", 9)]]
+    table, expected = streamed_in_turn(spark, "awards", scratch, batches)
+    assert table == expected and len(table) == 2
