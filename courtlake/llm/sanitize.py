@@ -24,8 +24,8 @@ from courtlake.llm.blocks import stored, text_blocks, texts_of
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 CONTEXT_CHARS = 60
-LEAST_CONTEXTS = 3
 DISCLOSED = 0.8
+SMOOTHING = 1.0  # observations at the value's usual rate, added to those of each term
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -153,19 +153,19 @@ def word_documents(docs: DataFrame) -> DataFrame:
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Terms that reveal a value: value, term.
 
-    Copies of a passage count once, as contexts are told apart by their words.  A
-    term must stand near the value in LEAST_CONTEXTS contexts at least.
+    Copies of a passage count once, as contexts are told apart by their words.  How
+    often a term means the value is an estimate smoothed towards the value's usual
+    rate, so terms beside a value seen only once are judged too.
     """
     near = (found.select("value", "context", F.explode("terms").alias("term")).distinct()
-            .groupBy("value", "term").agg(F.count(F.lit(1)).alias("together"))
-            .where(F.col("together") >= LEAST_CONTEXTS))
+            .groupBy("value", "term").agg(F.count(F.lit(1)).alias("together")))
     near = stored(near, "terms-near-values")
     contexts = found.select("value", "context").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("contexts"))
     spread = (word_documents(docs).join(near.select("term").distinct(), "term", "left_semi")
               .groupBy("term").agg(F.sum("n").alias("texts")))
     total = F.lit(float(max(docs.count(), 1)))
     value_share = F.least(F.col("contexts") / total, F.lit(0.5))
-    given_term = F.least(F.col("together") / F.col("texts"), F.lit(1.0))
+    given_term = F.least((F.col("together") + SMOOTHING * value_share) / (F.col("texts") + SMOOTHING), F.lit(1.0))
     return (near.join(spread, "term").join(contexts, "value")
             .where(F.log(given_term / value_share) >= DISCLOSED * -F.log(value_share)).select("value", "term"))
 
