@@ -41,5 +41,6 @@ def mark_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those that ``mark_copies`` drops, all columns as they were."""
-    dropped = stored(mark_copies(docs).where("not kept and doc_id is not null").select("doc_id"), "dropped-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = stored(mark_copies(docs).where("not kept").select("doc_id", "text_sha256"), "dropped-copies")
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (digest == dropped["text_sha256"]), "left_anti")
