@@ -16,14 +16,13 @@ from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.llm.blocks import stored, text_blocks, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-CONTEXT_CHARS = 60
 DISCLOSED = 0.8
 SMOOTHING = 1.0  # observations at the value's usual rate, added to those of each term
 
@@ -116,23 +115,24 @@ def replaced(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def mentions(docs: DataFrame) -> DataFrame:
-    """Every base span: doc_id, the value, a digest of its surroundings, and the words there."""
+def digest(docs: DataFrame) -> Column:
+    return F.md5(F.coalesce(docs["text"], F.lit("")))
+
+
+def mentions(texts: DataFrame) -> DataFrame:
+    """Each text with base spans: its digest, and its distinct values and words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_blocks(batches):
             found = []
-            for doc, text in zip(rows.column("doc_id").to_pylist(), texts_of(rows)):
-                for kind, start, end in base_spans(text):
-                    left, right = text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]
-                    near = sorted({w.lower() for w in WORD.findall(f"{left} {right}")})
-                    digest = hashlib.md5(" ".join(near).encode(), usedforsecurity=False).hexdigest()
-                    found.append((doc, f"{kind}:{text[start:end]}", digest, near))
+            for key, text in zip(rows.column("digest").to_pylist(), texts_of(rows)):
+                if values := {f"{kind}:{text[start:end]}" for kind, start, end in base_spans(text)}:
+                    found.append((key, list(values), list({w.lower() for w in WORD.findall(text)})))
             if found:
-                kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.string())]
+                kinds = [pa.string(), pa.list_(pa.string()), pa.list_(pa.string())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)],
-                                                 ["doc_id", "value", "context", "terms"])
+                                                 ["digest", "values", "terms"])
 
-    return docs.mapInArrow(run, "doc_id bigint, value string, context string, terms array<string>")
+    return texts.mapInArrow(run, "digest string, values array<string>, terms array<string>")
 
 
 def word_documents(docs: DataFrame) -> DataFrame:
@@ -150,33 +150,39 @@ def word_documents(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "term string, n bigint")
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Terms that reveal a value: value, term.
+def discloses(together: Column, total: int) -> Column:
+    """Whether a term in ``texts`` texts, ``together`` of them with a value that ``holders`` texts
+    hold, reveals that value.  How often the term means the value is an estimate smoothed towards
+    the value's usual rate, so terms beside a value seen only once are judged too."""
+    value_share = F.least(F.col("holders") / float(max(total, 1)), F.lit(0.5))
+    given_term = F.least((together + SMOOTHING * value_share) / (F.col("texts") + SMOOTHING), F.lit(1.0))
+    return F.log(given_term / value_share) >= DISCLOSED * -F.log(value_share)
+
+
+def disclosing_terms(texts: DataFrame) -> DataFrame:
+    """The terms to generalise in each text (text, digest) that has any: digest, disclosing.
 
-    Copies of a passage count once, as contexts are told apart by their words.  How
-    often a term means the value is an estimate smoothed towards the value's usual
-    rate, so terms beside a value seen only once are judged too.
+    Terms and values go together when one text holds both, however far apart.  Values
+    held by the same texts are judged as one.  Terms too common to reveal a value even
+    if they stood in all of its texts are left out before pairs are counted.
     """
-    near = (found.select("value", "context", F.explode("terms").alias("term")).distinct()
-            .groupBy("value", "term").agg(F.count(F.lit(1)).alias("together")))
-    near = stored(near, "terms-near-values")
-    contexts = found.select("value", "context").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("contexts"))
-    spread = (word_documents(docs).join(near.select("term").distinct(), "term", "left_semi")
-              .groupBy("term").agg(F.sum("n").alias("texts")))
-    total = F.lit(float(max(docs.count(), 1)))
-    value_share = F.least(F.col("contexts") / total, F.lit(0.5))
-    given_term = F.least((F.col("together") + SMOOTHING * value_share) / (F.col("texts") + SMOOTHING), F.lit(1.0))
-    return (near.join(spread, "term").join(contexts, "value")
-            .where(F.log(given_term / value_share) >= DISCLOSED * -F.log(value_share)).select("value", "term"))
+    found = stored(mentions(texts).dropDuplicates(["digest"]), "personal-data")
+    total = texts.count()
+    held = found.select("digest", F.explode("values").alias("value"))
+    alike = held.groupBy("value").agg(F.count(F.lit(1)).alias("holders"), F.bit_xor(F.xxhash64("digest")).alias("held_by"))
+    groups = held.join(alike, "value").select("digest", "holders", "held_by").distinct()
+    spread = word_documents(texts).groupBy("term").agg(F.sum("n").alias("texts"))
+    near = stored(found.select("digest", F.explode("terms").alias("term")).join(spread, "term").join(groups, "digest")
+                  .where(discloses(F.least("holders", "texts"), total)), "terms-with-values")
+    pair = ["holders", "held_by", "term", "texts"]
+    revealing = near.groupBy(pair).agg(F.count(F.lit(1)).alias("together")).where(discloses(F.col("together"), total))
+    return near.join(revealing, pair, "left_semi").groupBy("digest").agg(F.collect_set("term").alias("disclosing"))
 
 
 def with_terms(docs: DataFrame) -> DataFrame:
     """``docs`` with the list ``disclosing`` of the terms to generalise in each text (mostly null)."""
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    found = stored(mentions(texts), "personal-data")
-    by_document = (found.select("doc_id", "value").distinct().join(disclosing_terms(texts, found), "value")
-                   .groupBy("doc_id").agg(F.collect_set("term").alias("disclosing")))
-    return docs.join(stored(by_document, "disclosing-terms"), "doc_id", "left")
+    terms = stored(disclosing_terms(docs.select("text", digest(docs).alias("digest"))), "disclosing-terms")
+    return docs.join(terms, digest(docs) == terms["digest"], "left").drop(terms["digest"])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -184,8 +190,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     One row per row: doc_id, n_email, n_ip, n_card, n_phone, base_sha256 (of the
     spans found by form) and spans (all, with the disclosing terms), as
-    kind:start:end joined by commas.  A null or empty text has none; rows that
-    repeat a doc_id share their disclosing terms; other columns are ignored.
+    kind:start:end joined by commas.  A null or empty text has none; other
+    columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_blocks(batches):
