@@ -14,6 +14,8 @@ import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -32,6 +34,9 @@ DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
+# Every text with a value matches; the others need no join.
+MAY_HOLD = r"@|\+[0-9]|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[\x20-]?[0-9]){11}"
+MARKS = 1 << 23
 
 FOUND = ("doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, "
          "base_sha256 string, spans string")
@@ -150,6 +155,28 @@ def word_documents(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "term string, n bigint")
 
 
+def distinct_texts(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row for each text (text, digest); ``repeated`` has the digests of several rows.
+
+    Only texts that share a mark with a repeated one are shuffled.  A mark shared by
+    chance costs a needless shuffle of that text and changes no result.
+    """
+    def mark(digests: Column) -> Column:
+        return F.pmod(F.xxhash64(digests), F.lit(MARKS))
+
+    marked = np.zeros(MARKS, bool)
+    marked[repeated.select(mark(F.col("digest")).alias("mark")).distinct().toPandas()["mark"].to_numpy(np.int64)] = True
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(marked))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(marks):
+        at = marks.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    may = may_repeat(mark(F.col("digest")))
+    return texts.where(~may).unionByName(texts.where(may).dropDuplicates(["digest"]))
+
+
 def discloses(together: Column, total: int) -> Column:
     """Whether a term in ``texts`` texts, ``together`` of them with a value that ``holders`` texts
     hold, reveals that value.  How often the term means the value is an estimate smoothed towards
@@ -162,16 +189,19 @@ def discloses(together: Column, total: int) -> Column:
 def disclosing_terms(texts: DataFrame) -> DataFrame:
     """The terms to generalise in each text (text, digest) that has any: digest, disclosing.
 
+    All counts are of distinct texts.
     Terms and values go together when one text holds both, however far apart.  Values
     held by the same texts are judged as one.  Terms too common to reveal a value even
     if they stood in all of its texts are left out before pairs are counted.
     """
     found = stored(mentions(texts).dropDuplicates(["digest"]), "personal-data")
-    total = texts.count()
+    copies = stored(texts.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")), "text-copies")
+    total = copies.count()
+    distinct = distinct_texts(texts, copies.where("copies > 1"))
     held = found.select("digest", F.explode("values").alias("value"))
     alike = held.groupBy("value").agg(F.count(F.lit(1)).alias("holders"), F.bit_xor(F.xxhash64("digest")).alias("held_by"))
     groups = held.join(alike, "value").select("digest", "holders", "held_by").distinct()
-    spread = word_documents(texts).groupBy("term").agg(F.sum("n").alias("texts"))
+    spread = word_documents(distinct).groupBy("term").agg(F.sum("n").alias("texts"))
     near = stored(found.select("digest", F.explode("terms").alias("term")).join(spread, "term").join(groups, "digest")
                   .where(discloses(F.least("holders", "texts"), total)), "terms-with-values")
     pair = ["holders", "held_by", "term", "texts"]
@@ -182,7 +212,9 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
 def with_terms(docs: DataFrame) -> DataFrame:
     """``docs`` with the list ``disclosing`` of the terms to generalise in each text (mostly null)."""
     terms = stored(disclosing_terms(docs.select("text", digest(docs).alias("digest"))), "disclosing-terms")
-    return docs.join(terms, digest(docs) == terms["digest"], "left").drop(terms["digest"])
+    likely = F.coalesce(docs["text"].rlike(MAY_HOLD), F.lit(False))
+    holding = docs.where(likely).join(terms, digest(docs) == terms["digest"], "left").drop(terms["digest"])
+    return docs.where(~likely).withColumn("disclosing", F.lit(None).cast("array<string>")).unionByName(holding)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
