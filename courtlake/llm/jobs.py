@@ -11,11 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlake.llm import (exact_dedup, language, mixing_lm, packing, sanitize, set_join, token_files, trie_bpe,
-                           vector_search, warc)
+                           url_filter, vector_search, warc)
 from courtlake.llm.blocks import documents
 
 SEPARATOR_ID = 49407  # <|endoftext|> of the vocabulary below
 ARCHIVE_DATE = "2025-01-01T00:00:00Z"
+URL_RULES = [
+    url_filter.Rule("block", "net"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+]
 
 
 def vocabulary() -> str:
@@ -78,3 +84,8 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def identical_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which of identical documents stays."""
     return exact_dedup.mark_copies(documents(spark, source_dir))
+
+
+def judged_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which pages' addresses are allowed, by rules and a classifier that learns from them."""
+    return url_filter.judge_by_rules(spark.read.parquet(f"{source_dir}/pages.parquet"), URL_RULES)
