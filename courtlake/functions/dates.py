@@ -21,12 +21,12 @@ def parse_dmy_date(c: str | Column) -> Column:
 
 def parse_long_date(c: str | Column) -> Column:
     """'5 March 2021' (day, full month name, year) as a date; other text gives NULL."""
-    return F.try_to_date(col_of(c), "d MMMM yyyy")
+    c = col_of(c)
+    return F.when(c.rlike(LONG_DATE_SHAPE), F.try_to_date(c, "d MMMM yyyy"))
 
 
 def is_readable_long_date(c: str | Column) -> Column:
-    """Strict form check: day, full English month name and year separated by single
-    spaces, naming a real date.  NULL input gives NULL."""
+    """Whether text names a real date in the form that ``parse_long_date`` reads.  NULL input gives NULL."""
     c = col_of(c)
     return c.rlike(LONG_DATE_SHAPE) & parse_long_date(c).isNotNull()
 
@@ -42,6 +42,6 @@ def register_sql_functions(spark) -> None:
     ``parse_long_date('5 March 2021')`` and ``parse_dmy_date('01-10-2000')``.
     They are SQL functions over built-ins, so they stay inside generated code."""
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION parse_long_date(s STRING) RETURNS DATE "
-              "RETURN try_to_date(s, 'd MMMM yyyy')")
+              "RETURN CASE WHEN s RLIKE '" + LONG_DATE_SHAPE + "' THEN try_to_date(s, 'd MMMM yyyy') END")
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION parse_dmy_date(s STRING) RETURNS DATE "
               "RETURN try_to_date(s, 'dd-MM-yyyy')")

@@ -40,8 +40,8 @@ def split_player_team(c: str | Column) -> tuple[Column, Column]:
 
 
 def season_from_span(c: str | Column) -> Column:
-    """'2023-2024' (start and end year) becomes the season key '2023_24'."""
-    parts = F.split(col_of(c), "-", -1)
+    """'2023-2024' or '2023_2024' (start and end year) becomes the season key '2023_24'."""
+    parts = F.split(col_of(c), "[-_]", -1)
     second = F.get(parts, 1)
     return F.concat(F.get(parts, 0), F.lit("_"), F.substring(second, -2, 2))
 

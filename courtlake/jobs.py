@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtlake import schemas
-from courtlake.plans import bronze, events, gold, lakehouse, reports, silver
+from courtlake.plans import audit, bronze, events, gold, lakehouse, reports, silver
 from courtlake.plans.model import Bronze, Silver, silver_from_dir
 from courtlake.sources import extract, logs as log_table, pages, storage
 from courtlake.sources.tables import SourceTables
@@ -107,6 +107,10 @@ def salary_page_followups(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract.salary_page_followups(SourceTables(spark, source_dir).web_pages)
 
 
+def pages_to_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.pages_to_fetch(SourceTables(spark, source_dir).web_pages)
+
+
 def page_header_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract.page_header_names(SourceTables(spark, source_dir).web_pages)
 
@@ -226,6 +230,23 @@ def resume_lakehouse_refresh(spark: SparkSession, source_dir: str, stops: tuple[
     return lakehouse.Lakehouse(spark, source_dir, house.root).run(resume=True)
 
 
+def refresh_lakehouse_from_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lakehouse.refresh_lakehouse_from_pages(spark, source_dir, storage.fresh_folder(spark, "lakehouse"))
+
+
+def update_lakehouse_after_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores a lakehouse from the source tables, then reloads recent seasons from pages."""
+    root = storage.fresh_folder(spark, "lakehouse")
+    lakehouse.refresh_lakehouse(spark, source_dir, root)
+    return lakehouse.update_lakehouse_after_reload(spark, source_dir, root)
+
+
+def audit_lakehouse_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    model = silver_from_dir(spark, source_dir)
+    tables = {name: getattr(model, name) for name in audit.GENERATED if name != "fact_stats"}
+    return audit.audit_keys({**tables, "fact_stats": _stored(spark, model.stats, "silver-fact_stats")})
+
+
 # --- analyses and reports ---------------------------------------------------
 
 def player_stat_history(spark: SparkSession, source_dir: str, player: str | None = None) -> DataFrame:
@@ -324,6 +345,12 @@ def award_stat_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.award_stat_lines(silver.dim_awards(SourceTables(spark, source_dir).awards))
 
 
+def player_name_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
+    model = silver_from_dir(spark, source_dir)
+    return reports.player_name_aliases(model.dim_awards, model.dim_injuries, model.dim_salary,
+                                       SourceTables(spark, source_dir).stats)
+
+
 def salary_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.salary_parse_quarantine(SourceTables(spark, source_dir).salaries)
 

@@ -7,6 +7,8 @@ so the lookup stays a distributed plan rather than a value pulled to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -274,3 +276,17 @@ def award_stat_lines(awards_dim: DataFrame) -> DataFrame:
 
     return awards_dim.select("Player", "Award", "season", figure("PPG").alias("points_per_game"),
                              figure("RPG").alias("rebounds_per_game"), figure("APG").alias("assists_per_game"))
+
+
+def player_name_aliases(awards_dim: DataFrame, injuries_dim: DataFrame, salary_dim: DataFrame, stats: DataFrame) -> DataFrame:
+    """Players of the three dimensions that no stat line names, with the names on stat lines
+    that differ from theirs in letter case or blanks only: source, Player, PlayerName."""
+    def form(name: str) -> Column:
+        return F.lower(F.trim(F.regexp_replace(name, " +", " ")))
+
+    names = stat_lines(stats).select("PlayerName").distinct().withColumn("form", form("PlayerName")).where("form != ''")
+    dims = {"dim_awards": awards_dim, "dim_injuries": injuries_dim, "dim_salary": salary_dim}
+    players = reduce(DataFrame.unionByName, (
+        dim.select(F.lit(source).alias("source"), "Player").distinct() for source, dim in dims.items()))
+    unknown = players.join(names, F.col("Player") == F.col("PlayerName"), "left_anti")
+    return unknown.withColumn("form", form("Player")).join(names, "form").select("source", "Player", "PlayerName")

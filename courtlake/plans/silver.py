@@ -55,7 +55,9 @@ def dim_awards(awards: DataFrame) -> DataFrame:
 
 
 def dim_injuries(injuries: DataFrame) -> DataFrame:
-    """Injury lines without repeated headers, both dates parsed, type as one token."""
+    """Injury lines without repeated headers, both dates parsed, type as one token.
+    Lines read from pages call the type ``injury`` instead of ``flag``."""
+    injuries = injuries if "flag" in injuries.columns else injuries.withColumnRenamed("injury", "flag")
     lines = injuries.where(not_equal_to_text("PLAYER", "PLAYER"))
     keyed = copy_ordinal(lines, ["flag", "row_pos"])
     return keyed.select(

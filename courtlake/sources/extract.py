@@ -19,6 +19,7 @@ Page kinds are recognised by url:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -363,8 +364,28 @@ def stats_rejects(stats_page_frame: DataFrame) -> DataFrame:
 
 def page_quarantine(pages: DataFrame, site: str = SITE) -> DataFrame:
     """Current fetches that the four extractions reject for their shape."""
-    return (award_rejects(award_pages(pages)).unionByName(salary_rejects(salary_pages(pages)))
-            .unionByName(injury_rejects(injury_pages(pages, site))).unionByName(stats_rejects(stats_pages(pages))))
+    current = materialize(current_fetches(pages))
+    return (award_rejects(award_pages(current)).unionByName(salary_rejects(salary_pages(current)))
+            .unionByName(injury_rejects(injury_pages(current, site))).unionByName(stats_rejects(stats_pages(current))))
+
+
+def address(url: Column) -> Column:
+    """A url without its scheme and a leading 'www.', which name the same page."""
+    return F.regexp_replace(F.regexp_replace(url, "^https?://", ""), r"^www\.", "")
+
+
+def pages_to_fetch(pages: DataFrame) -> DataFrame:
+    """The pages that landed pages link to but that were never fetched
+    successfully: page (its address) and how many fetches of it failed."""
+    current = materialize(current_fetches(pages))
+    links = [f(current).select(address(F.col("url")).alias("page")) for f in (
+        season_option_links, stats_season_links, injury_type_links, salary_page_followups)]
+    linked = reduce(DataFrame.unionByName, links).where("page is not null").distinct()
+    ok = F.get_json_object("body", "$.status").eqNullSafe(F.lit("ok"))
+    tried = pages.select(address(F.col("url")).alias("page"), ok.alias("ok")).groupBy("page").agg(
+        F.count(F.lit(1)).alias("failures"), F.max("ok").alias("ok"))
+    return (linked.join(tried, "page", "left").where(~F.coalesce("ok", F.lit(False)))
+            .select("page", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))
 
 
 # Per kind of page: the page frame (parsed once), its lines and its rejects.

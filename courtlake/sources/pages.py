@@ -9,10 +9,14 @@ latest successful one (ties: the larger page_id).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+PAGE_IDS = Decimal(10 ** 19)  # more than there are page ids
+
 ENVELOPE = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("solution", T.StructType([T.StructField("response", T.StringType())])),
@@ -32,29 +36,28 @@ def current_fetches(pages: DataFrame, url_filter: Column | None = None, with_his
     """One row per url that has a successful fetch: page_id, url, label,
     fetched_at and html of its current fetch.
 
-    The winner of each url is chosen on a narrow frame (url, page_id,
-    fetched_at, status) with hash aggregates: the latest successful time, then
-    the largest page_id at that time.  Only the winning rows' bodies are then
-    unwrapped, pulled in by page id through a shuffled hash join, so page html
-    is never sorted.  With ``with_history`` the number of fetches and of
-    failed fetches per url are added.
+    The winner of each url is chosen in one pass over a narrow frame (url,
+    page_id, fetched_at, status): a single number orders fetches by time, then
+    page_id, so this is a plain hash aggregate.  Only the winning rows' bodies
+    are then unwrapped, pulled in by page id through a shuffled hash join, so
+    bodies are read twice and never sorted.  With ``with_history`` the number
+    of fetches and of failed fetches per url are added.
+
+    Without history ``pages`` may also be the stored result of an earlier
+    call; then only the filter applies.
     """
     rows = pages if url_filter is None else pages.where(url_filter)
-    narrow = rows.select("url", "page_id", "fetched_at",
-                         F.get_json_object(F.col("body"), "$.status").alias("status"))
-    ok = narrow.where(F.col("status") == F.lit("ok"))
-    latest = ok.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
-    winners = (ok.join(latest, on=["url", "fetched_at"], how="inner")
-               .groupBy("url").agg(F.max("page_id").alias("page_id")))
-    chosen = rows.join(winners.select("page_id").hint("shuffle_hash"), on="page_id", how="left_semi")
-    current = unwrap(chosen).select("page_id", "url", "label", "fetched_at", "html")
-    if not with_history:
-        return current
-    history = narrow.groupBy("url").agg(
+    if "html" in pages.columns and not with_history:
+        return rows
+    status = F.get_json_object(F.col("body"), "$.status")
+    age = F.unix_micros("fetched_at").cast("decimal(19,0)") * F.lit(PAGE_IDS) + F.col("page_id")
+    history = rows.select("url", "page_id", age.alias("age"), status.alias("status")).groupBy("url").agg(
+        F.max_by("page_id", F.when(F.col("status") == F.lit("ok"), F.col("age"))).alias("page_id"),
         F.count(F.lit(1)).alias("fetches"),
-        F.count(F.when(F.col("status") == F.lit("error"), 1)).alias("failures"))
-    return current.join(history, on="url", how="inner").select(
-        "page_id", "url", "label", "fetched_at", "html", "fetches", "failures")
+        F.count(F.when(F.col("status") == F.lit("error"), 1)).alias("failures")).where("page_id is not null")
+    counts = ["fetches", "failures"] if with_history else []
+    chosen = rows.join(history.select("page_id", *counts).hint("shuffle_hash"), on="page_id", how="inner")
+    return unwrap(chosen).select("page_id", "url", "label", "fetched_at", "html", *counts)
 
 
 def current_page_fetches(pages: DataFrame) -> DataFrame:

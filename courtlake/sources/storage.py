@@ -7,8 +7,8 @@ the sink can be swapped for a table format later:
 * ``replace_table``: the table holds exactly the new rows afterwards;
 * ``overwrite_partitions``: only the partition values present in the batch are
   replaced (dynamic partition overwrite), all others stay as they were;
-* ``guarded_load``: counts the batch first and skips an empty batch, so a
-  failed scrape never wipes what is stored;
+* ``guarded_load``: writes the batch aside, counts it there and publishes it
+  unless it is empty, so a failed scrape never wipes what is stored;
 * ``append_rows``: adds rows, keeping what the table holds.
 
 Parquet folders give no atomic snapshot, so a job assumes it is the only
@@ -21,7 +21,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -97,20 +96,19 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def guarded_load(df: DataFrame, path: str, partition_by: list[str]) -> int:
-    """Counts the batch, skips the write when it is empty, else overwrites its partitions.
+    """Writes the batch aside, then overwrites its partitions with that copy, unless it is empty.
 
-    The batch is persisted between the count and the write so the source
-    (often a page parse) runs once; a lost executor just recomputes its part.
-    Returns the number of rows loaded.
+    The source (often a page parse) runs once, nothing is cached, and a batch
+    that fails halfway leaves the table as it was.  The count comes from the
+    copy's file footers.  Returns the number of rows loaded.
     """
-    batch = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = batch.count()
-        if rows:
-            overwrite_partitions(batch, path, partition_by)
-        return rows
-    finally:
-        batch.unpersist()
+    aside = fresh_folder(df.sparkSession, "staged")
+    replace_table(df, aside)
+    batch = read_table(df.sparkSession, aside, df.schema)
+    rows = batch.count()
+    if rows:
+        overwrite_partitions(batch, path, partition_by)
+    return rows
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
