@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtlake.sources import storage
 
 BLOCK_BYTES = 8_000_000
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that ``stored`` wrote
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,7 +25,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     planner the table's true size, so that only small tables are broadcast."""
     path = storage.fresh_folder(df.sparkSession, purpose)
     storage.replace_table(df, path)
-    return storage.read_table(df.sparkSession, path, df.schema)
+    table = storage.read_table(df.sparkSession, path, df.schema)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes tables that ``stored`` wrote, once nothing will read them any more."""
+    for table in tables:
+        path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",

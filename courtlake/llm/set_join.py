@@ -8,9 +8,10 @@ which kind is settled by cost for each band of sizes.  There are some to spare,
 each set leaves out those of its entries that most others share, such as parts of
 widespread passages.  Every candidate pair is verified on the whole sets.
 
-Groups of copies don't become pairs: equal sets are joined as one, members of a
-bucket are compared with one of them first, and only those still in different
-components are compared with each other.
+Groups of copies don't become pairs: equal sets are joined as one, and members of a
+bucket are compared with the one that has most in common with others.  Only those still
+in different components are compared with each other, unless what they hold alone
+already makes them too different.
 """
 
 from __future__ import annotations
@@ -29,13 +30,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtlake.llm.blocks import stored, text_blocks
+from courtlake.llm.blocks import discard, stored, text_blocks
 
 WORDS = 5
 SIMILARITY = 80  # per cent
 BAND = 1.4  # largest to smallest size of a band
 PASSAGE = 60  # n-grams of a passage that unrelated documents may share
 LARGE = 1000  # n-grams; segments of larger sets hardly ever lie within one shared passage
+ROUNDS = 3  # of ruling out documents by what they hold alone
 BAND_BITS = 6  # of an index entry, its lowest ones
 COLLISION = 20  # cost of a segment made of such n-grams only, in index entries
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -202,6 +204,46 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
 
 
+def shared_buckets(index: DataFrame, first: DataFrame, similarity: int) -> DataFrame:
+    """The index entries that several distinct sets share: entry, doc_id and hub, the member
+    that has most in common with others.  Of entries with the same members one is enough."""
+    copies = stored(index.select("row", "set").join(first.withColumnRenamed("row", "kept"), "set")
+                    .where("row != kept").select("row"), "equal-sets")
+    entries = (index.join(copies, "row", "left_anti").select("doc_id", F.explode("entries").alias("entry"))
+               .repartition("entry"))  # one shuffle serves both uses below
+    crowd = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
+    shared = stored(entries.join(crowd.hint("shuffle_hash"), "entry"), "shared-entries")
+    band = F.col("entry").bitwiseAND((1 << BAND_BITS) - 1)
+    spare = F.element_at(F.array(*(F.lit(scheme(b, similarity).spare) for b in range(1 << BAND_BITS))), band.cast("int") + 1)
+    own = Window.partitionBy("doc_id", band)
+    kept = stored(shared.withColumns({"rank": F.row_number().over(own.orderBy(F.desc("crowd"), "entry")),
+                                      "company": F.sum("crowd").over(own)})
+                  .where(F.col("rank") > spare).select("entry", "doc_id", "company"), "kept-entries")
+    discard(shared)
+    members = kept.groupBy("entry").agg(
+        F.max_by("doc_id", "company").alias("hub"), F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("digest"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("other_digest"))
+    chosen = members.where("n > 1").groupBy("n", "digest", "other_digest").agg(
+        F.min("entry").alias("entry"), F.min_by("hub", "entry").alias("hub")).select("entry", "hub")
+    buckets = stored(kept.select("entry", "doc_id").join(chosen, "entry"), "buckets")
+    discard(kept)
+    return buckets
+
+
+def linkable(rest: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Those documents of ``rest`` that may have a similar one there: doc_id, size and own, the
+    number of n-grams that no other of them holds.  Too many of these rule out any link, and
+    what only such a document shared with another becomes the other's own in the next round."""
+    left = stored(sets.join(rest.select("doc_id").distinct(), "doc_id", "left_semi"), "unsettled-sets")
+    for _ in range(ROUNDS):
+        own = (left.select("doc_id", F.explode("grams").alias("gram")).groupBy("gram")
+               .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")).where("n = 1")
+               .groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")))
+        left = stored(left.drop("own").join(own, "doc_id", "left").fillna(0, "own")
+                      .where(100 * F.col("own") <= (100 - similarity) * F.col("size")), "unsettled-sets")
+    return left.drop("grams")
+
+
 def similar_groups(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """Groups ``docs`` (doc_id, text) by links between similar texts.
 
@@ -213,38 +255,34 @@ def similar_groups(docs: DataFrame, words: int = WORDS, similarity: int = SIMILA
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     index = stored(index_entries(texts, words, similarity), "set-index")
+    every = stored(index.select("doc_id", "n_shingles", "set"), "set-sizes")
     first = stored(index.where("set is not null").groupBy("set").agg(
         F.min("doc_id").alias("first"), F.min_by("row", "doc_id").alias("row")), "distinct-sets")
-    copies = stored(index.select("row", "set").join(first.withColumnRenamed("row", "kept"), "set")
-                    .where("row != kept").select("row"), "equal-sets")
-    entries = (index.join(copies, "row", "left_anti").select("doc_id", F.explode("entries").alias("entry"))
-               .repartition("entry"))  # one shuffle serves both uses below
-    crowd = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
-    shared = stored(entries.join(crowd.hint("shuffle_hash"), "entry"), "shared-entries")
-    band = F.col("entry").bitwiseAND((1 << BAND_BITS) - 1)
-    spare = F.element_at(F.array(*(F.lit(scheme(b, similarity).spare) for b in range(1 << BAND_BITS))), band.cast("int") + 1)
-    rank = F.row_number().over(Window.partitionBy("doc_id", band).orderBy(F.desc("crowd"), "entry"))
-    kept = stored(shared.withColumn("rank", rank).where(F.col("rank") > spare).select("entry", "doc_id"), "kept-entries")
-    hubs = (kept.groupBy("entry").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-            .where("hub != last").select("entry", "hub"))
-    buckets = stored(kept.join(hubs, "entry"), "buckets")
-    near = buckets.select("doc_id").distinct()
-    sets = stored(sets_of(texts.join(stored(near, "near-documents"), "doc_id", "left_semi"), words), "candidate-sets")
-    tested = stored(buckets.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+    buckets = shared_buckets(index, first, similarity)
+    discard(index)
+    sets = stored(sets_of(texts.join(stored(buckets.select("doc_id").distinct(), "near-documents"), "doc_id", "left_semi"),
+                          words), "candidate-sets")
+    tested = stored(buckets.where("hub != doc_id").select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b"))
                     .distinct(), "hub-pairs")
     links = stored(similar_pairs(tested, sets, similarity), "hub-links")
     group = components(links)
     placed = stored(buckets.join(group, buckets["doc_id"] == group["node"], "left")
                     .select("entry", "doc_id", F.coalesce("component", "doc_id").alias("component")), "open-buckets")
+    discard(buckets)
     open_entries = (placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                     .where("low != high").select("entry"))
     rest = stored(placed.join(open_entries, "entry", "left_semi"), "unsettled")
-    other = rest.select("entry", F.col("doc_id").alias("b"), F.col("component").alias("its"))
-    across = (rest.join(other, "entry").where("doc_id < b and component != its")
-              .select(F.col("doc_id").alias("a"), "b").distinct().join(tested, ["a", "b"], "left_anti"))
+    rest = stored(rest.join(linkable(rest, sets, similarity), "doc_id"), "linkable")
+    other = rest.select("entry", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "own")))
+    differ = ((100 + similarity) * (F.col("own") + F.col("other_own"))
+              <= (100 - similarity) * (F.col("size") + F.col("other_size")))
+    across = (rest.join(other, "entry").where((F.col("doc_id") < F.col("other_doc_id")) & differ
+                                              & (F.col("component") != F.col("other_component")))
+              .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct()
+              .join(tested, ["a", "b"], "left_anti"))
     more = stored(similar_pairs(across, sets, similarity), "cross-links")
     group = components(links.unionByName(more))
-    return (index.join(first.drop("row"), "set", "left").join(group, F.col("first") == F.col("node"), "left")
+    return (every.join(first.drop("row"), "set", "left").join(group, F.col("first") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
 
 
