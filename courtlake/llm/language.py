@@ -211,8 +211,10 @@ def detect(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> Da
 
 def keep_identified(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` without the texts that have no language (``und``), all columns as they were.
-    When the model has no language, only texts that are null or have no letter go."""
+    When the model has no language, only texts that are null or have no letter go.  Rows that
+    repeat a doc_id are judged one by one."""
     if not model.langs:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rejected = stored(detect(docs, model).where(F.col("lang_pred") == UNKNOWN).select("doc_id"), "no-language")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    letterless = ~F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False))
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]) & letterless, "left_anti")

@@ -15,7 +15,6 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -26,6 +25,7 @@ from courtlake.llm.blocks import stored, text_blocks, texts_of
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 DISCLOSED = 0.8
+LEAST_CERTAIN = 0.5  # how often, by estimate, a disclosing term means the value at least
 SMOOTHING = 1.0  # observations at the value's usual rate, added to those of each term
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -36,7 +36,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
 # Every text with a value matches; the others need no join.
 MAY_HOLD = r"@|\+[0-9]|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[\x20-]?[0-9]){11}"
-MARKS = 1 << 23
+MARKS = 1 << 22
 
 FOUND = ("doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, "
          "base_sha256 string, spans string")
@@ -101,9 +101,14 @@ def term_spans(text: str, terms: list[str] | None, base: list[Span]) -> list[Spa
     """Whole-word occurrences of the terms outside the base spans."""
     if terms is None:
         return []
-    wanted, covered = set(terms), sorted((s, e) for _, s, e in base)
-    found = [m.span() for m in WORD.finditer(text) if m[0].lower() in wanted]
-    return [(TERM, s, e) for s, e in found if not any(a < e and s < b for a, b in covered)]
+    wanted, covered, found, reach = set(terms), sorted((s, e) for _, s, e in base)[::-1], [], 0
+    for m in WORD.finditer(text):
+        if m[0].lower() in wanted:
+            while covered and covered[-1][0] < m.end():
+                reach = max(reach, covered.pop()[1])
+            if reach <= m.start():
+                found.append((TERM, *m.span()))
+    return found
 
 
 def joined(spans: Iterable[Span]) -> str:
@@ -162,28 +167,25 @@ def distinct_texts(texts: DataFrame, repeated: DataFrame) -> DataFrame:
     chance costs a needless shuffle of that text and changes no result.
     """
     def mark(digests: Column) -> Column:
-        return F.pmod(F.xxhash64(digests), F.lit(MARKS))
+        return F.pmod(F.xxhash64(digests), F.lit(MARKS)).cast("int")
 
     marked = np.zeros(MARKS, bool)
     marked[repeated.select(mark(F.col("digest")).alias("mark")).distinct().toPandas()["mark"].to_numpy(np.int64)] = True
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(marked))
-
-    @F.pandas_udf("boolean")
-    def may_repeat(marks):
-        at = marks.to_numpy()
-        return pd.Series((shared.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
-
-    may = may_repeat(mark(F.col("digest")))
+    at = mark(F.col("digest"))  # one byte of the marks tells, without a Python worker for it
+    byte = F.substring(F.lit(marked.astype(np.uint8).tobytes()), at + 1, F.lit(1))
+    may = F.hex(byte) == "01"
     return texts.where(~may).unionByName(texts.where(may).dropDuplicates(["digest"]))
 
 
 def discloses(together: Column, total: int) -> Column:
     """Whether a term in ``texts`` texts, ``together`` of them with a value that ``holders`` texts
     hold, reveals that value.  How often the term means the value is an estimate smoothed towards
-    the value's usual rate, so terms beside a value seen only once are judged too."""
+    the value's usual rate, so terms beside a value seen only once are judged too.  In a large corpus
+    even a rare hint carries much information, so the term must also mean the value more often
+    than not."""
     value_share = F.least(F.col("holders") / float(max(total, 1)), F.lit(0.5))
     given_term = F.least((together + SMOOTHING * value_share) / (F.col("texts") + SMOOTHING), F.lit(1.0))
-    return F.log(given_term / value_share) >= DISCLOSED * -F.log(value_share)
+    return (F.log(given_term / value_share) >= DISCLOSED * -F.log(value_share)) & (given_term >= LEAST_CERTAIN)
 
 
 def disclosing_terms(texts: DataFrame) -> DataFrame:
@@ -209,12 +211,13 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
     return near.join(revealing, pair, "left_semi").groupBy("digest").agg(F.collect_set("term").alias("disclosing"))
 
 
-def with_terms(docs: DataFrame) -> DataFrame:
-    """``docs`` with the list ``disclosing`` of the terms to generalise in each text (mostly null)."""
+def with_terms(docs: DataFrame, name: str = "disclosing") -> DataFrame:
+    """``docs`` with the list ``name`` of the terms to generalise in each text (mostly null)."""
     terms = stored(disclosing_terms(docs.select("text", digest(docs).alias("digest"))), "disclosing-terms")
+    terms = terms.withColumnRenamed("disclosing", name)
     likely = F.coalesce(docs["text"].rlike(MAY_HOLD), F.lit(False))
     holding = docs.where(likely).join(terms, digest(docs) == terms["digest"], "left").drop(terms["digest"])
-    return docs.where(~likely).withColumn("disclosing", F.lit(None).cast("array<string>")).unionByName(holding)
+    return docs.where(~likely).withColumn(name, F.lit(None).cast("array<string>")).unionByName(holding)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -243,10 +246,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def sanitize(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and disclosing terms in ``text`` replaced by the name of
-    their kind; a null text stays null, other columns stay as they are."""
+    their kind; a null text stays null, repeated rows are treated alike and all other columns stay
+    as they are, whatever their names."""
     @F.pandas_udf("string")
     def clean(texts, terms):
         return texts.combine(terms, lambda text, found: text and replaced(
             text, in_order([*(base := base_spans(text)), *term_spans(text, found, base)])))
 
-    return with_terms(docs).withColumn("text", clean("text", "disclosing")).select(docs.columns)
+    terms = "disclosing" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    return with_terms(docs, terms).withColumn("text", clean("text", terms)).select(docs.columns)

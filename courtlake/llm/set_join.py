@@ -27,7 +27,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlake.llm.blocks import discard, stored, text_blocks
@@ -287,7 +287,18 @@ def similar_groups(docs: DataFrame, words: int = WORDS, similarity: int = SIMILA
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each group of similar texts, all columns as they were."""
-    dropped = stored(similar_groups(docs, words, similarity).where("doc_id != component_id").select("doc_id"),
-                     "dropped-near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with only the smallest doc_id of each group of similar texts, all columns as they were.
+
+    Rows are told apart by doc_id and text together, so different texts with one doc_id are
+    judged one by one, and rows that repeat both stay or go together.
+    """
+    def key(rows: DataFrame) -> Column:
+        return F.xxhash64(rows["doc_id"], rows["text"])
+
+    groups = similar_groups(docs.select(key(docs).alias("doc_id"), "text"), words, similarity)
+    groups = stored(groups.select(F.col("doc_id").alias("key"), "component_id").distinct(), "text-groups")
+    several = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = groups.join(several, "component_id").join(docs.select(key(docs).alias("key"), "doc_id").distinct(), "key")
+    stays = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("stays"))
+    dropped = stored(members.join(stays, "component_id").where("key != stays.key").select("key"), "dropped-near-copies")
+    return docs.join(dropped, key(docs) == dropped["key"], "left_anti")
