@@ -36,7 +36,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
 # Every text with a value matches; the others need no join.
 MAY_HOLD = r"@|\+[0-9]|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[\x20-]?[0-9]){11}"
-MARKS = 1 << 22
+MARKS = 1 << 23
+COUNTED_BYTES = 2_000_000
 
 FOUND = ("doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, "
          "base_sha256 string, spans string")
@@ -145,10 +146,25 @@ def mentions(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "digest string, values array<string>, terms array<string>")
 
 
-def word_documents(docs: DataFrame) -> DataFrame:
-    """In how many texts each word of each task's rows occurs: term, n (to be summed)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_blocks(batches):
+def word_documents(texts: DataFrame) -> DataFrame:
+    """In how many different ones of ``texts`` (text, digest) each word occurs: term, texts.
+
+    A table of marks tells which texts may be repeated; only those are shuffled to keep one of
+    each.  A mark shared by chance costs a needless shuffle of that text and changes no result.
+    """
+    texts = texts.select("text", "digest", F.pmod(F.xxhash64("digest"), F.lit(MARKS)).alias("mark"))
+    repeated = texts.groupBy("digest", "mark").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    marked = np.zeros(MARKS, bool)
+    marked[repeated.select("mark").distinct().toPandas()["mark"].to_numpy(np.int64)] = True
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(marked))
+
+    def having(batches: Iterable[pa.RecordBatch], repeats: bool) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            at = rows.column("mark").to_numpy()
+            yield rows.filter(pa.array((shared.value[at >> 3] >> (7 - (at & 7)) & 1) == repeats))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_blocks(batches, limit=COUNTED_BYTES):
             clean = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(rows.column("text"), "")), r"[\PL]+", " ")
             split = pc.ascii_split_whitespace(clean)
             pairs = pa.table({"row": pc.list_parent_indices(split), "term": split.flatten().dictionary_encode()})
@@ -157,24 +173,10 @@ def word_documents(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("term").cast(pa.string()), part.column("count_all")],
                                                  ["term", "n"])
 
-    return docs.select("text").mapInArrow(run, "term string, n bigint")
-
-
-def distinct_texts(texts: DataFrame, repeated: DataFrame) -> DataFrame:
-    """One row for each text (text, digest); ``repeated`` has the digests of several rows.
-
-    Only texts that share a mark with a repeated one are shuffled.  A mark shared by
-    chance costs a needless shuffle of that text and changes no result.
-    """
-    def mark(digests: Column) -> Column:
-        return F.pmod(F.xxhash64(digests), F.lit(MARKS)).cast("int")
-
-    marked = np.zeros(MARKS, bool)
-    marked[repeated.select(mark(F.col("digest")).alias("mark")).distinct().toPandas()["mark"].to_numpy(np.int64)] = True
-    at = mark(F.col("digest"))  # one byte of the marks tells, without a Python worker for it
-    byte = F.substring(F.lit(marked.astype(np.uint8).tobytes()), at + 1, F.lit(1))
-    may = F.hex(byte) == "01"
-    return texts.where(~may).unionByName(texts.where(may).dropDuplicates(["digest"]))
+    counted = "term string, n bigint"
+    several = texts.mapInArrow(lambda batches: having(batches, True), texts.schema).dropDuplicates(["digest"])
+    return (texts.mapInArrow(lambda batches: count(having(batches, False)), counted)
+            .unionByName(several.mapInArrow(count, counted)).groupBy("term").agg(F.sum("n").alias("texts")))
 
 
 def discloses(together: Column, total: int) -> Column:
@@ -197,13 +199,11 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
     if they stood in all of its texts are left out before pairs are counted.
     """
     found = stored(mentions(texts).dropDuplicates(["digest"]), "personal-data")
-    copies = stored(texts.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")), "text-copies")
-    total = copies.count()
-    distinct = distinct_texts(texts, copies.where("copies > 1"))
+    total = texts.select("digest").distinct().count()
     held = found.select("digest", F.explode("values").alias("value"))
     alike = held.groupBy("value").agg(F.count(F.lit(1)).alias("holders"), F.bit_xor(F.xxhash64("digest")).alias("held_by"))
     groups = held.join(alike, "value").select("digest", "holders", "held_by").distinct()
-    spread = word_documents(distinct).groupBy("term").agg(F.sum("n").alias("texts"))
+    spread = word_documents(texts)
     near = stored(found.select("digest", F.explode("terms").alias("term")).join(spread, "term").join(groups, "digest")
                   .where(discloses(F.least("holders", "texts"), total)), "terms-with-values")
     pair = ["holders", "held_by", "term", "texts"]

@@ -10,8 +10,8 @@ widespread passages.  Every candidate pair is verified on the whole sets.
 
 Groups of copies don't become pairs: equal sets are joined as one, and members of a
 bucket are compared with the one that has most in common with others.  Only those still
-in different components are compared with each other, unless what they hold alone
-already makes them too different.
+in different components are compared with each other, if they share one of their rarest
+n-grams.
 """
 
 from __future__ import annotations
@@ -37,7 +37,6 @@ SIMILARITY = 80  # per cent
 BAND = 1.4  # largest to smallest size of a band
 PASSAGE = 60  # n-grams of a passage that unrelated documents may share
 LARGE = 1000  # n-grams; segments of larger sets hardly ever lie within one shared passage
-ROUNDS = 3  # of ruling out documents by what they hold alone
 BAND_BITS = 6  # of an index entry, its lowest ones
 COLLISION = 20  # cost of a segment made of such n-grams only, in index entries
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -230,18 +229,26 @@ def shared_buckets(index: DataFrame, first: DataFrame, similarity: int) -> DataF
     return buckets
 
 
-def linkable(rest: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Those documents of ``rest`` that may have a similar one there: doc_id, size and own, the
-    number of n-grams that no other of them holds.  Too many of these rule out any link, and
-    what only such a document shared with another becomes the other's own in the next round."""
-    left = stored(sets.join(rest.select("doc_id").distinct(), "doc_id", "left_semi"), "unsettled-sets")
-    for _ in range(ROUNDS):
-        own = (left.select("doc_id", F.explode("grams").alias("gram")).groupBy("gram")
-               .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")).where("n = 1")
-               .groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")))
-        left = stored(left.drop("own").join(own, "doc_id", "left").fillna(0, "own")
-                      .where(100 * F.col("own") <= (100 - similarity) * F.col("size")), "unsettled-sets")
-    return left.drop("grams")
+def likely_pairs(unsettled: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) of ``unsettled`` documents (doc_id, component) that may link two components.
+
+    Each document's n-grams are ordered by how few of the documents hold them.  What stands
+    before the first n-gram that two similar documents share is missing in the other one, so that
+    n-gram comes early in both.  Copies of one text that were changed in different places share
+    most n-grams, but none so early.
+    """
+    grams = sets.join(unsettled, "doc_id").select("doc_id", "component", "size", F.explode("grams").alias("gram"))
+    held = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("holders"), F.min("component").alias("low"),
+                                     F.max("component").alias("high"))
+    before = F.row_number().over(Window.partitionBy("doc_id").orderBy("holders", "gram")) - 1
+    early = stored(grams.join(held, "gram").withColumn("before", before)
+                   .where((100 * F.col("before") <= (100 - similarity) * F.col("size")) & (F.col("low") != F.col("high")))
+                   .select("gram", "doc_id", "component", "size", (F.col("size") - F.col("before")).alias("left")), "rare-grams")
+    other = early.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "left")))
+    enough = ((100 + similarity) * F.least("left", "other_left") >= similarity * (F.col("size") + F.col("other_size")))
+    return early.join(other, "gram").where((F.col("doc_id") < F.col("other_doc_id")) & enough
+                                           & (F.col("component") != F.col("other_component"))).select(
+        F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -271,15 +278,8 @@ def similar_groups(docs: DataFrame, words: int = WORDS, similarity: int = SIMILA
     discard(buckets)
     open_entries = (placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                     .where("low != high").select("entry"))
-    rest = stored(placed.join(open_entries, "entry", "left_semi"), "unsettled")
-    rest = stored(rest.join(linkable(rest, sets, similarity), "doc_id"), "linkable")
-    other = rest.select("entry", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "own")))
-    differ = ((100 + similarity) * (F.col("own") + F.col("other_own"))
-              <= (100 - similarity) * (F.col("size") + F.col("other_size")))
-    across = (rest.join(other, "entry").where((F.col("doc_id") < F.col("other_doc_id")) & differ
-                                              & (F.col("component") != F.col("other_component")))
-              .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct()
-              .join(tested, ["a", "b"], "left_anti"))
+    rest = stored(placed.join(open_entries, "entry", "left_semi").select("doc_id", "component").distinct(), "unsettled")
+    across = likely_pairs(rest, sets, similarity).join(tested, ["a", "b"], "left_anti")
     more = stored(similar_pairs(across, sets, similarity), "cross-links")
     group = components(links.unionByName(more))
     return (every.join(first.drop("row"), "set", "left").join(group, F.col("first") == F.col("node"), "left")
