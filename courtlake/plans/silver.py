@@ -21,7 +21,7 @@ from courtlake.functions.text import (
     split_player_team,
 )
 from courtlake.operators.joins import points_in_spans
-from courtlake.operators.windows import change_flag, copy_ordinal, dense_key, forward_fill, running_streak
+from courtlake.operators.windows import copy_ordinal, dense_key, fill_down, numbered_streaks
 from courtlake.schemas import COUNT_MEASURES, MEASURES
 
 SEASON_DATES = ("season_start", "season_end", "playoff_start_date", "finals_start_date", "finals_end_date")
@@ -44,7 +44,7 @@ def dim_awards(awards: DataFrame) -> DataFrame:
     """Award lines with the title filled down its block (within a season, in
     page order), the recipient cut at its first comma and the season key
     derived from the end year."""
-    filled = forward_fill(awards, "AWARD", ["season"], ["row_pos"], "filled_award")
+    filled = fill_down(awards, "AWARD", ["season"], ["row_pos"], "filled_award")
     keyed = copy_ordinal(filled, ["season", "row_pos"])
     return keyed.select(
         stable_key("season", "row_pos", "copy_no").alias("SK"),
@@ -86,22 +86,19 @@ def salary_streaks(salaries: DataFrame, track_team: bool = False) -> DataFrame:
     The flag compares a line with the previous line of the same full NAME
     text (position included), in season then page order; the streak is the
     running sum of flags over all lines of the same player name.  With
-    ``track_team`` a team change also starts a new streak.  Lines are
-    distributed by player name once, and both windows reuse that layout.
+    ``track_team`` a team change also starts a new streak.
     """
-    lines = salary_lines(salaries).repartition("player_name")
-    order = [F.col("s"), F.col("row_pos")]
     tracked = ["SALARY", "TEAM"] if track_team else ["SALARY"]
-    flagged = change_flag(lines, tracked, ["player_name", "NAME"], order, "change_flag")
-    return running_streak(flagged, "change_flag", ["player_name"], order, "streak")
+    return numbered_streaks(salary_lines(salaries), tracked, ["player_name"], ["NAME"], ["s", "row_pos"],
+                            "change_flag", "streak")
 
 
-def salary_versions(streaks: DataFrame) -> DataFrame:
+def salary_versions(streaks: DataFrame, lines: DataFrame) -> DataFrame:
     """One version per (player, team, streak, salary text) with its inclusive
-    season range and the latest season over all lines."""
+    season range and the latest season over all ``lines``."""
     versions = (streaks.groupBy("player_name", "TEAM", "streak", "SALARY")
                 .agg(F.min("s").alias("start_season"), F.max("s").alias("end_season")))
-    latest = streaks.agg(F.max("s").alias("current_season"))
+    latest = lines.agg(F.max("s").alias("current_season"))
     # One row, so broadcasting it is free; it plays the role of a scalar subquery.
     return (versions.crossJoin(F.broadcast(latest))
             .select(stable_key("player_name", "TEAM", "streak", "SALARY").alias("SK"),
@@ -117,7 +114,7 @@ def dim_salary(salaries: DataFrame, track_team: bool = False) -> DataFrame:
     Gaps in a player's seasons don't end a version and versions may overlap
     (a player back on an earlier salary), exactly as the snapshots say.
     """
-    return salary_versions(salary_streaks(salaries, track_team))
+    return salary_versions(salary_streaks(salaries, track_team), salary_lines(salaries))
 
 
 def stat_lines(stats: DataFrame) -> DataFrame:
