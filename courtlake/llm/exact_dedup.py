@@ -9,7 +9,7 @@ All other digests have small groups and go through an ordinary shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlake.llm.blocks import stored
@@ -40,7 +40,16 @@ def mark_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that ``mark_copies`` drops, all columns as they were."""
-    dropped = stored(mark_copies(docs).where("not kept").select("doc_id", "text_sha256"), "dropped-copies")
-    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (digest == dropped["text_sha256"]), "left_anti")
+    """The rows of ``docs`` without those that ``mark_copies`` drops, all columns as they were.
+
+    Rows are told apart by doc_id and a short hash of the text's digest: the list of what
+    goes stays small, so the planner can send it to the texts for longer instead of
+    shuffling them.
+    """
+    def short(digest: Column) -> Column:
+        return F.xxhash64(digest)
+
+    dropped = stored(mark_copies(docs).where("not kept").select("doc_id", short(F.col("text_sha256")).alias("digest"))
+                     .distinct(), "dropped-copies")
+    digest = short(F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (digest == dropped["digest"]), "left_anti")
