@@ -209,8 +209,9 @@ def shared_buckets(index: DataFrame, first: DataFrame, similarity: int) -> DataF
     copies = stored(index.select("row", "set").join(first.withColumnRenamed("row", "kept"), "set")
                     .where("row != kept").select("row"), "equal-sets")
     entries = (index.join(copies, "row", "left_anti").select("doc_id", F.explode("entries").alias("entry"))
-               .repartition("entry"))  # one shuffle serves both uses below
-    crowd = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
+               .repartition("entry"))
+    # Counting doc_id keeps both columns in both uses of the entries, so that one shuffle serves them.
+    crowd = entries.groupBy("entry").agg(F.count("doc_id").alias("crowd")).where("crowd > 1")
     shared = stored(entries.join(crowd.hint("shuffle_hash"), "entry"), "shared-entries")
     band = F.col("entry").bitwiseAND((1 << BAND_BITS) - 1)
     spare = F.element_at(F.array(*(F.lit(scheme(b, similarity).spare) for b in range(1 << BAND_BITS))), band.cast("int") + 1)
