@@ -9,10 +9,13 @@ return their result without storing it.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtlake import schemas
-from courtlake.plans import audit, bronze, events, gold, lakehouse, reports, silver
+from courtlake.plans import audit, bronze, events, gold, lakehouse, marts, reports, silver
 from courtlake.plans.model import Bronze, Silver, silver_from_dir
 from courtlake.sources import extract, logs as log_table, pages, storage
 from courtlake.sources.tables import SourceTables
@@ -173,7 +176,9 @@ def _salary_stats(s: Silver) -> DataFrame:
 
 
 def _days_missed(s: Silver) -> DataFrame:
-    return gold.avg_days_missed_by_team_player(s.stats, s.dim_injuries, s.dim_seasons, s.dim_teams)
+    # players and injury days are both counted from the fact: compute it once
+    fact = storage.materialize(s.stats.select("SKStats", "SKTeam", "season", "PlayerName", "SKInjuries"))
+    return gold.avg_days_missed_by_team_player(fact, s.dim_injuries, s.dim_seasons, s.dim_teams)
 
 
 def team_basic_stats_agg(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,6 +252,24 @@ def audit_lakehouse_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.audit_keys({**tables, "fact_stats": _stored(spark, model.stats, "silver-fact_stats")})
 
 
+def team_season_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    model = silver_from_dir(spark, source_dir)
+    model = replace(model, stats=_stored(spark, model.stats, "silver-fact_stats"))
+    card = marts.team_season_scorecard(_team_stats(model), _salary_stats(model), _days_missed(model),
+                                       SourceTables(spark, source_dir).seasons)
+    return _stored(spark, card, "gold-team_season_scorecard")
+
+
+def player_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    profiles = marts.player_profiles(src.stats, silver.dim_awards(src.awards), silver.dim_injuries(src.injuries), src.salaries)
+    return _stored(spark, profiles, "gold-player_profiles")
+
+
+def dashboard_stat_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, marts.dashboard_stat_cube(silver_from_dir(spark, source_dir).stats), "gold-dashboard_stat_cube")
+
+
 # --- analyses and reports ---------------------------------------------------
 
 def player_stat_history(spark: SparkSession, source_dir: str, player: str | None = None) -> DataFrame:
@@ -337,6 +360,26 @@ def team_payroll_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.team_payroll_by_season(SourceTables(spark, source_dir).salaries)
 
 
+def player_season_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.player_season_totals(SourceTables(spark, source_dir).stats)
+
+
+def injury_days_by_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _bronze(spark, source_dir)
+    return marts.injury_days_by_position(silver.dim_injuries(b.injuries), silver.dim_seasons(b.seasons), b.salaries)
+
+
+def injured_players_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _bronze(spark, source_dir)
+    return marts.injured_players_by_day(silver.dim_injuries(b.injuries), silver.dim_seasons(b.seasons))
+
+
+def profile_bronze_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    return reduce(DataFrame.unionByName, [audit.profile_text_columns(src.read(name), name) for name in (
+        "teams", "seasons", "stats", "salaries", "injuries", "awards")])
+
+
 def salary_cap_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.salary_cap_usage(SourceTables(spark, source_dir).salaries)
 

@@ -53,3 +53,26 @@ def require_sound_keys(tables: Mapping[str, DataFrame]) -> None:
     """Raises ``BrokenKeys`` naming the key columns at fault, if there are any."""
     if broken := audit_keys(tables).where("faults > 0").collect():
         raise BrokenKeys(", ".join(f"{r.table_name}.{r.column_name}: {r.faults} faults" for r in broken))
+
+
+def profile_text_columns(table: DataFrame, name: str) -> DataFrame:
+    """How complete, varied and repetitive each text column of a table is.
+
+    One row per text column, also of an empty table: rows, NULLs, blank texts, distinct
+    values, and the most frequent value (ties: the least) with its rows.  All columns are
+    counted in one pass, by value first, so a value on most rows is summed up where it is read.
+    """
+    texts = [f.name for f in table.schema if f.dataType.simpleString() == "string"]
+    cells = table.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in texts])))
+    counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("value").isNotNull()
+    profile = counts.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(~known, F.col("n"))).alias("null_rows"),
+        F.sum(F.when(F.trim("value") == "", F.col("n"))).alias("blank_rows"), F.count("value").alias("distinct_values"),
+        F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "value"))).alias("top"))
+    columns = table.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, texts))).alias("column_name"))
+    return columns.join(profile, "column_name", "left").select(
+        F.lit(name).alias("table_name"), "column_name",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "null_rows", "blank_rows", "distinct_values")],
+        F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.n"), F.lit(0)).alias("top_rows"))
