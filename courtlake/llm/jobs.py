@@ -45,8 +45,7 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """How probable each document is to a model of the others; fold 2 of 7 is held out."""
-    docs = documents(spark, source_dir).withColumn("held_out", fold(7) == 2)
-    return mixing_lm.score(docs, mixing_lm.learn(docs.where("not held_out")))
+    return mixing_lm.score(documents(spark, source_dir).withColumn("held_out", fold(7) == 2))
 
 
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
