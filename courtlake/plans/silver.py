@@ -16,13 +16,15 @@ from courtlake.functions.text import (
     blanks_to_underscores,
     name_before_comma,
     not_equal_to_text,
+    packed_texts,
     season_from_end_year,
     season_from_span,
     split_player_team,
+    unpacked_texts,
 )
 from courtlake.operators.joins import points_in_spans
 from courtlake.operators.windows import copy_ordinal, dense_key, fill_down, numbered_streaks
-from courtlake.schemas import COUNT_MEASURES, MEASURES
+from courtlake.schemas import COUNT_MEASURES, MEASURES, STAT_TEXT_COLUMNS
 
 SEASON_DATES = ("season_start", "season_end", "playoff_start_date", "finals_start_date", "finals_end_date")
 
@@ -123,6 +125,24 @@ def stat_lines(stats: DataFrame) -> DataFrame:
     return stats.withColumn("PlayerName", player).withColumn("team_code", code)
 
 
+def packed_stat_lines(stats: DataFrame) -> DataFrame:
+    """Stat lines with all texts but Name, season, season_phase and RK packed as ``others``,
+    the copies of a line in one task.
+
+    Hardly any line has copies, so summing up before the shuffle would only fill the
+    memory of the reading tasks with whole lines.
+    """
+    key = ["Name", "season", "season_phase", "RK"]
+    others = packed_texts(*[c for c in STAT_TEXT_COLUMNS if c not in key])
+    return stats.select(*key, others.alias("others"), "row_pos").repartition(*key)
+
+
+def distinct_stat_lines(stats: DataFrame) -> DataFrame:
+    """Stat lines without row_pos, lines equal in all other columns once."""
+    return packed_stat_lines(stats).drop("row_pos").dropDuplicates().withColumns(
+        unpacked_texts("others", *[c for c in STAT_TEXT_COLUMNS if c not in ("Name", "RK")])).drop("others")
+
+
 FACT_GRAIN = ["RK", "PlayerName", "SKTeam", "POS", *MEASURES, "season", "season_phase"]
 
 
@@ -144,6 +164,13 @@ def award_keys_by_player_season(awards_dim: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("SK")).alias("SKAwards")))
 
 
+def keys_by_player(keys: DataFrame, column: str) -> DataFrame:
+    """Keys per (Player, season) as one row per PlayerName: a map from season to keys."""
+    by_season = F.map_from_entries(F.collect_list(F.struct("season", column)))
+    return (keys.where(F.col("season").isNotNull())
+            .groupBy(F.col("Player").alias("PlayerName")).agg(by_season.alias(column)))
+
+
 def fact_stats(stats: DataFrame, teams_dim: DataFrame, seasons_dim: DataFrame,
                salary_dim: DataFrame, awards_dim: DataFrame, injuries_dim: DataFrame) -> DataFrame:
     """The player stats fact.
@@ -152,12 +179,16 @@ def fact_stats(stats: DataFrame, teams_dim: DataFrame, seasons_dim: DataFrame,
     is resolved to its team, every salary version running in its season
     (overlapping versions repeat the line), its season, and - for regular
     season lines only - the award and injury keys of its player and season.
-    Award and injury keys are aggregated per (player, season) before joining,
-    so those joins never multiply fact rows.
+    Award and injury keys are gathered by player before joining, so those joins
+    never multiply fact rows.
+
+    The lines are shuffled once, by player: copies merge there, and every lookup
+    joins on the player alone, so the wide rows stay where they are.
     """
     team_keys = teams_dim.select(F.col("Abbreviation").alias("team_code"), F.col("SK").alias("SKTeam"))
     merged = (stat_lines(stats).join(team_keys, on="team_code", how="left")
-              .select(*FACT_GRAIN).dropDuplicates(FACT_GRAIN))
+              .select(*[c for c in FACT_GRAIN if c not in MEASURES], packed_texts(*MEASURES).alias("measures"))
+              .repartition("PlayerName").dropDuplicates())
 
     versions = salary_dim.select(F.col("Player").alias("v_player"), F.col("SK").alias("SKSalary"),
                                  "start_season", "end_season")
@@ -167,22 +198,15 @@ def fact_stats(stats: DataFrame, teams_dim: DataFrame, seasons_dim: DataFrame,
         & (merged["season"] >= versions["start_season"]) & (merged["season"] <= versions["end_season"]),
         "left").drop("v_player", "start_season", "end_season")
 
+    awards = keys_by_player(award_keys_by_player_season(awards_dim), "SKAwards")
+    injuries = keys_by_player(injury_keys_by_player_season(injuries_dim, seasons_dim), "SKInjuries")
     regular = F.col("season_phase") == F.lit("Regular")
-    awards = award_keys_by_player_season(awards_dim).withColumnsRenamed({"Player": "a_player", "season": "a_season"})
-    with_awards = with_salary.join(
-        awards,
-        (F.col("PlayerName") == F.col("a_player")) & (F.col("season") == F.col("a_season")) & regular,
-        "left").drop("a_player", "a_season")
-
-    injuries = (injury_keys_by_player_season(injuries_dim, seasons_dim)
-                .withColumnsRenamed({"Player": "i_player", "season": "i_season"}))
-    with_injuries = with_awards.join(
-        injuries,
-        (F.col("PlayerName") == F.col("i_player")) & (F.col("season") == F.col("i_season")) & regular,
-        "left").drop("i_player", "i_season")
+    with_keys = with_salary.join(awards, "PlayerName", "left").join(injuries, "PlayerName", "left").withColumns(
+        {c: F.when(regular, F.try_element_at(c, F.col("season"))) for c in ("SKAwards", "SKInjuries")})
 
     season_keys = seasons_dim.select("season", F.col("SK").alias("SKSeason"))
-    resolved = with_injuries.join(season_keys, on="season", how="left")
+    resolved = (with_keys.join(season_keys, on="season", how="left")
+                .withColumns(unpacked_texts("measures", *MEASURES)))
 
     typed = [(int_truncated(m) if m in COUNT_MEASURES else measure(m)).alias(m) for m in MEASURES]
     return resolved.select(

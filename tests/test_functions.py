@@ -4,7 +4,7 @@ from courtlake.functions.dates import is_readable_long_date, parse_dmy_date, par
 from courtlake.functions.keys import stable_key
 from courtlake.functions.numbers import int_truncated, measure, parse_money, strict_integer
 from courtlake.functions.text import (clean_url, name_before_comma, season_from_end_year, season_from_span,
-                                      split_player_team, text_after_last_comma)
+                                      packed_texts, split_player_team, text_after_last_comma, unpacked_texts)
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -72,3 +72,13 @@ def test_stable_key_is_null_aware_and_stable(spark):
     assert keys[0] != keys[1] and keys[0] == keys[2]
     again = [r[0] for r in df.repartition(3).select(stable_key("x", "y")).collect()]
     assert sorted(keys) == sorted(again)
+
+
+def test_packed_texts_come_back_whole(spark):
+    # made-up texts with the characters that packing itself uses
+    texts = [None, "", "n", "\u0001", "\u0002", "\u0002n", "\u0002m", "\u0002f\u0001", "12.5"]
+    pairs = spark.createDataFrame([(a, b) for a in texts for b in texts], "x string, y string")
+    packed = pairs.select("x", "y", packed_texts("x", "y").alias("p"))
+    assert packed.select("p").distinct().count() == len(texts) ** 2
+    assert all((r.x, r.y) == (r.a, r.b) for r in packed.select(
+        "x", "y", *[c.alias(n) for n, c in zip("ab", unpacked_texts("p", "x", "y").values())]).collect())

@@ -4,6 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from courtlake.plans import silver
+from courtlake.plans.model import silver_from_dir
 from helpers import awards_df, injuries_df, salaries_df, seasons_df, stats_df, teams_df
 
 
@@ -124,3 +125,13 @@ def test_typed_stat_lines(spark):
     row = df.first()
     assert row.RK is None and row.PTS == Decimal("12.4") and row.DD2 == 3 and df.schema["PTS"].dataType.scale == 1
     assert df.where(F.col("row_pos") == 1).count() == 1
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_wide_lines_are_shuffled_once_and_merge_after_that(spark, sample_dir):
+    plan = plan_of(silver_from_dir(spark, sample_dir).stats)
+    by_player = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "PlayerName#" in line]
+    assert len(by_player) == 1 and by_player[0].split("hashpartitioning(")[1].count("#") == 1
