@@ -6,16 +6,18 @@ multiplies the rows or sums of another.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
+from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlake.functions.numbers import exact_mean, int_truncated, loose_number, measure, parse_money, strict_integer
 from courtlake.functions.text import text_after_last_comma
 from courtlake.operators.joins import points_in_spans, spans_overlapping
 from courtlake.plans.reports import player_career_span
-from courtlake.plans.silver import salary_lines, stat_lines
+from courtlake.plans.silver import distinct_stat_lines, salary_lines, stat_lines
 
 CUBE_FILTERS = ("season", "season_phase", "SKTeam", "POS")
 CUBE_MEASURES = {"PTS": "avg_player_points_per_game", "MIN": "avg_player_minutes_per_game",
@@ -33,7 +35,7 @@ def player_season_totals(stats: DataFrame) -> DataFrame:
     def total(rate: str) -> Column:
         return F.coalesce(F.sum(games * measure(rate)), F.lit(0)).cast("decimal(20,1)")
 
-    lines = stat_lines(stats.drop("row_pos").dropDuplicates()).where("PlayerName != ''")
+    lines = stat_lines(distinct_stat_lines(stats)).where("PlayerName != ''")
     return lines.groupBy("PlayerName", "season", "season_phase").agg(
         F.coalesce(F.sum(games), F.lit(0)).alias("games"),
         total("PTS").alias("points"), total("REB").alias("rebounds"), total("AST").alias("assists"))
@@ -104,18 +106,49 @@ def player_profiles(stats: DataFrame, awards_dim: DataFrame, injuries_dim: DataF
         F.coalesce(c, F.lit(0).cast(whole.schema[c].dataType)).alias(c) for c in whole.columns if c not in span.columns])
 
 
+def with_repeats(rows: DataFrame, entity: str, filters: Sequence[str]) -> tuple[DataFrame, dict[int, Column]]:
+    """Finds, for each subset of the filters, one row of every entity and combination of the
+    subset's values: a condition on the returned rows, by the subset's ``grouping_id`` in a cube.
+
+    In a sorted order a row only has to be compared with the one before it, for all subsets
+    that begin that order at once.  Orders that begin with most new subsets come first, so
+    four filters take six orders for their sixteen subsets.
+    """
+    found: dict[frozenset[str], Column] = {}
+
+    def missing(order: Sequence[str]) -> list[int]:
+        return [n for n in range(len(order) + 1) if frozenset(order[:n]) not in found]
+
+    while sizes := missing(order := max(permutations(filters), key=lambda o: len(missing(o)))):
+        before = Window.partitionBy(entity).orderBy(*order)
+        same = F.when(F.lag(F.lit(1)).over(before).isNull(), -1)
+        for n, c in enumerate(order):
+            same = same.when(~F.lag(c).over(before).eqNullSafe(F.col(c)), n)
+        name = "same_" + "_".join(order)  # how many leading values the row before has too; -1 without such a row
+        rows = rows.withColumn(name, same.otherwise(len(order)))
+        found |= {frozenset(order[:n]): F.col(name) < n for n in sizes}
+    return rows, {sum(1 << i for i, c in enumerate(reversed(filters)) if c not in subset): first
+                  for subset, first in found.items()}
+
+
 def dashboard_stat_cube(fact: DataFrame) -> DataFrame:
     """Players, fact rows and scoring means for every combination of the dashboard's filters.
 
-    ``grouped_by`` names the filters in use; the columns of the others are NULL.  Rows are
-    summed up by player and all filters first, so the 16 groupings copy those sums and not
-    the fact.
+    ``grouped_by`` names the filters in use; the columns of the others are NULL.  A player
+    counts in each grouping at one row for each combination of its filter values.  Those
+    rows are found among the player's own, so all else sums up by the filters alone.
     """
-    fine = fact.groupBy(*CUBE_FILTERS, "PlayerName").agg(
+    fine = fact.repartition("PlayerName").groupBy("PlayerName", *CUBE_FILTERS).agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.sum(m).alias(f"sum_{m}") for m in CUBE_MEASURES], *[F.count(m).alias(f"n_{m}") for m in CUBE_MEASURES])
-    grouped_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in CUBE_FILTERS])
-    cube = fine.cube(*CUBE_FILTERS).agg(
-        grouped_by.alias("grouped_by"), F.count_distinct("PlayerName").alias("players"), F.sum("rows").alias("fact_rows"),
+    compared, first = with_repeats(fine, "PlayerName", CUBE_FILTERS)
+    sums = ["rows", *[f"{kind}_{m}" for m in CUBE_MEASURES for kind in ("sum", "n")]]
+    small = compared.groupBy(*CUBE_FILTERS).agg(
+        *[F.sum(c).alias(c) for c in sums], *[F.count(F.when(first[i], F.col("PlayerName"))).alias(f"players_{i}") for i in sorted(first)])
+    cube = small.cube(*CUBE_FILTERS).agg(
+        F.grouping_id().cast("int").alias("grouping"), F.sum("rows").alias("fact_rows"),
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in CUBE_FILTERS]).alias("grouped_by"),
+        F.array(*[F.sum(f"players_{i}") for i in sorted(first)]).alias("players"),
         *[exact_mean(F.sum(f"sum_{m}"), F.sum(f"n_{m}"), 2).cast("double").alias(name) for m, name in CUBE_MEASURES.items()])
-    return cube.select("grouped_by", *CUBE_FILTERS, "players", "fact_rows", *CUBE_MEASURES.values())
+    return cube.select("grouped_by", *CUBE_FILTERS, F.get("players", "grouping").alias("players"), "fact_rows",
+                       *CUBE_MEASURES.values())

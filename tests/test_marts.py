@@ -1,8 +1,10 @@
 """The wide marts on small rows made up for the tests, and their laws on the sample tables."""
 
 import datetime as dt
+import random
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -69,6 +71,25 @@ def test_cube_groupings_agree(spark, sample_dir):
     assert sum(r.players for r in team.values()) == len(set(fact))
 
 
+def test_cube_counts_players_once_in_every_grouping(spark):
+    filters = ("season", "season_phase", "SKTeam", "POS")
+    draw = random.Random(5)
+    facts = [(draw.choice(["Ann", "Bo", "Cy", "", None]), draw.choice(["2020_21", "2021_22", None]), draw.choice(["Regular", "Post"]),
+              draw.choice([1, 2, None]), draw.choice(["G", "F", None]), Decimal(1), Decimal(2), None) for _ in range(60)]
+    cube = marts.dashboard_stat_cube(spark.createDataFrame(
+        facts, "PlayerName string, season string, season_phase string, SKTeam int, POS string, "
+               "PTS decimal(5,1), MIN decimal(5,1), AST decimal(5,1)"))
+    expected = {}
+    for used in product([True, False], repeat=4):
+        for name, *values in (f[:5] for f in facts):
+            key = (",".join(c for c, u in zip(filters, used) if u), *[v if u else None for v, u in zip(values, used)])
+            expected.setdefault(key, []).append(name)
+    got = {(r.grouped_by, *[r[c] for c in filters]): (r.players, r.fact_rows) for r in cube.collect()}
+    assert got == {k: (len({*names} - {None}), len(names)) for k, names in expected.items()}
+    expand = next(x for x in cube._jdf.queryExecution().executedPlan().toString().splitlines() if "Expand" in x)
+    assert "PlayerName" not in expand  # players aren't copied for each grouping
+
+
 def test_scorecard_has_the_rows_of_the_averages_mart(spark, sample_dir):
     card = jobs.team_season_scorecard(spark, sample_dir).collect()
     averages = jobs.team_basic_stats_agg(spark, sample_dir).collect()
