@@ -84,3 +84,9 @@ def test_award_stat_lines(spark):
                                    "Player string, Award string, season string, Stats string")
     found = [tuple(None if x is None else float(x) for x in r[3:]) for r in reports.award_stat_lines(awards).collect()]
     assert found == [(27.1, 8.0, None), (4.0, None, 9.3), (None,) * 3, (None,) * 3, (None,) * 3]
+
+
+@pytest.mark.parametrize("report", [reports.repeated_stat_lines])
+def test_whole_lines_are_not_gathered_before_the_shuffle(spark, sample_dir, report):
+    plan = report(SourceTables(spark, sample_dir).stats)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
