@@ -86,7 +86,7 @@ def test_award_stat_lines(spark):
     assert found == [(27.1, 8.0, None), (4.0, None, 9.3), (None,) * 3, (None,) * 3, (None,) * 3]
 
 
-@pytest.mark.parametrize("report", [reports.repeated_stat_lines])
+@pytest.mark.parametrize("report", [reports.repeated_stat_lines, reports.player_career_span])
 def test_whole_lines_are_not_gathered_before_the_shuffle(spark, sample_dir, report):
     plan = report(SourceTables(spark, sample_dir).stats)._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")
