@@ -20,7 +20,7 @@ from courtlake.functions.text import (
     season_from_end_year,
     season_from_span,
     split_player_team,
-    unpacked_texts,
+    with_unpacked_texts,
 )
 from courtlake.operators.joins import points_in_spans
 from courtlake.operators.windows import copy_ordinal, dense_key, fill_down, numbered_streaks
@@ -139,8 +139,8 @@ def packed_stat_lines(stats: DataFrame) -> DataFrame:
 
 def distinct_stat_lines(stats: DataFrame) -> DataFrame:
     """Stat lines without row_pos, lines equal in all other columns once."""
-    return packed_stat_lines(stats).drop("row_pos").dropDuplicates().withColumns(
-        unpacked_texts("others", *[c for c in STAT_TEXT_COLUMNS if c not in ("Name", "RK")])).drop("others")
+    return with_unpacked_texts(packed_stat_lines(stats).drop("row_pos").dropDuplicates(), "others",
+                               *[c for c in STAT_TEXT_COLUMNS if c not in ("Name", "RK")])
 
 
 FACT_GRAIN = ["RK", "PlayerName", "SKTeam", "POS", *MEASURES, "season", "season_phase"]
@@ -205,8 +205,7 @@ def fact_stats(stats: DataFrame, teams_dim: DataFrame, seasons_dim: DataFrame,
         {c: F.when(regular, F.try_element_at(c, F.col("season"))) for c in ("SKAwards", "SKInjuries")})
 
     season_keys = seasons_dim.select("season", F.col("SK").alias("SKSeason"))
-    resolved = (with_keys.join(season_keys, on="season", how="left")
-                .withColumns(unpacked_texts("measures", *MEASURES)))
+    resolved = with_unpacked_texts(with_keys.join(season_keys, on="season", how="left"), "measures", *MEASURES)
 
     typed = [(int_truncated(m) if m in COUNT_MEASURES else measure(m)).alias(m) for m in MEASURES]
     return resolved.select(

@@ -4,7 +4,7 @@ from courtlake.functions.dates import is_readable_long_date, parse_dmy_date, par
 from courtlake.functions.keys import stable_key
 from courtlake.functions.numbers import int_truncated, measure, parse_money, strict_integer
 from courtlake.functions.text import (clean_url, name_before_comma, season_from_end_year, season_from_span,
-                                      packed_texts, split_player_team, text_after_last_comma, unpacked_texts)
+                                      packed_texts, split_player_team, text_after_last_comma, with_unpacked_texts)
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -80,5 +80,4 @@ def test_packed_texts_come_back_whole(spark):
     pairs = spark.createDataFrame([(a, b) for a in texts for b in texts], "x string, y string")
     packed = pairs.select("x", "y", packed_texts("x", "y").alias("p"))
     assert packed.select("p").distinct().count() == len(texts) ** 2
-    assert all((r.x, r.y) == (r.a, r.b) for r in packed.select(
-        "x", "y", *[c.alias(n) for n, c in zip("ab", unpacked_texts("p", "x", "y").values())]).collect())
+    assert all((r.x, r.y) == (r.a, r.b) for r in with_unpacked_texts(packed, "p", "a", "b").collect())
