@@ -182,13 +182,17 @@ def fact_stats(stats: DataFrame, teams_dim: DataFrame, seasons_dim: DataFrame,
     Award and injury keys are gathered by player before joining, so those joins
     never multiply fact rows.
 
-    The lines are shuffled once, by player: copies merge there, and every lookup
-    joins on the player alone, so the wide rows stay where they are.
+    The lines are shuffled once, by player, with all else packed as one text.  Every lookup
+    joins on the player alone, so the sort that brings copies together also serves the joins,
+    and a task holds its lines in memory once.
     """
+    others = [c for c in FACT_GRAIN if c != "PlayerName"]
     team_keys = teams_dim.select(F.col("Abbreviation").alias("team_code"), F.col("SK").alias("SKTeam"))
-    merged = (stat_lines(stats).join(team_keys, on="team_code", how="left")
-              .select(*[c for c in FACT_GRAIN if c not in MEASURES], packed_texts(*MEASURES).alias("measures"))
-              .repartition("PlayerName").dropDuplicates())
+    lines = (stat_lines(stats).join(team_keys, on="team_code", how="left")
+             .withColumn("SKTeam", F.col("SKTeam").cast("string"))
+             .select("PlayerName", packed_texts(*others).alias("others")).repartition("PlayerName"))
+    first = copy_ordinal(lines, ["PlayerName", "others"]).where("copy_no = 1").drop("copy_no")
+    merged = with_unpacked_texts(first, "others", *others).withColumn("SKTeam", F.col("SKTeam").cast("int"))
 
     versions = salary_dim.select(F.col("Player").alias("v_player"), F.col("SK").alias("SKSalary"),
                                  "start_season", "end_season")
@@ -205,7 +209,7 @@ def fact_stats(stats: DataFrame, teams_dim: DataFrame, seasons_dim: DataFrame,
         {c: F.when(regular, F.try_element_at(c, F.col("season"))) for c in ("SKAwards", "SKInjuries")})
 
     season_keys = seasons_dim.select("season", F.col("SK").alias("SKSeason"))
-    resolved = with_unpacked_texts(with_keys.join(season_keys, on="season", how="left"), "measures", *MEASURES)
+    resolved = with_keys.join(season_keys, on="season", how="left")
 
     typed = [(int_truncated(m) if m in COUNT_MEASURES else measure(m)).alias(m) for m in MEASURES]
     return resolved.select(

@@ -1,5 +1,8 @@
 """Checks on physical plans: the shapes that matter at scale."""
 
+import pytest
+
+from courtlake import jobs
 from courtlake.plans.model import silver_from_dir
 from courtlake.sources import logs as log_table
 from courtlake.sources.tables import SourceTables
@@ -17,6 +20,18 @@ def test_fact_has_no_nested_loop_or_python(spark, sample_dir):
     assert "CartesianProduct" not in plan and "Python" not in plan
 
 
+def test_fact_holds_whole_lines_in_one_sort_only(spark, sample_dir):
+    steps = plan_text(silver_from_dir(spark, sample_dir).stats).splitlines()
+    whole = [line for line in steps if "others#" in line or "measures#" in line]
+    assert not [line for line in whole if "Aggregate" in line]
+    assert len([line for line in whole if " Sort [" in line]) == 1
+
+
+@pytest.mark.parametrize("job", [jobs.award_winner_injuries, jobs.audit_lakehouse_keys])
+def test_tables_used_twice_are_computed_once(spark, sample_dir, job):
+    assert sample_dir not in plan_text(job(spark, sample_dir))  # only stored copies are left to read
+
+
 def test_scans_read_only_needed_columns(spark, sample_dir):
     stats = SourceTables(spark, sample_dir).stats.select("Name", "season")
     plan = plan_text(stats)
