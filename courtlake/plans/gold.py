@@ -69,7 +69,8 @@ def salaries_stats(fact: DataFrame, salary_dim: DataFrame, teams_dim: DataFrame)
     summary = (rows.groupBy("Name", "season")
                .agg(exact_mean(F.sum("salary"), F.count("salary"), 2).cast("decimal(13,2)").alias("avg_salary"),
                     F.min("salary").alias("min_salary"), F.max("salary").alias("salary")))
-    best = rows.join(summary, on=["Name", "season", "salary"], how="inner")
+    # One row per team and season, so that the detail rows needn't be shuffled for it.
+    best = rows.join(F.broadcast(summary), on=["Name", "season", "salary"], how="inner")
     return best.select(
         "avg_salary", F.col("min_salary").cast("decimal(11,0)").alias("min_salary"),
         F.col("salary").cast("decimal(11,0)").alias("max_salary"),
