@@ -67,6 +67,12 @@ def test_player_lookup_defaults_to_busiest_player(spark, sample_dir):
     assert seasons == sorted(seasons, reverse=True)
 
 
+def test_player_lookup_without_a_name_joins_one_players_lines(spark, sample_dir):
+    history = reports.player_stat_history(silver_from_dir(spark, sample_dir).stats)
+    assert f"= {history.first().PlayerName})" in history._jdf.queryExecution().executedPlan().toString()
+    assert reports.player_stat_history(history.where("false")).collect() == []
+
+
 def test_salary_cap_usage(spark):
     line = lambda rk, name, team, salary, pos: (rk, name, team, salary, "2023-2024", pos)
     # made-up salary lines; the first landed twice
