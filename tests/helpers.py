@@ -42,3 +42,10 @@ def awards_df(spark, rows):
 def injuries_df(spark, rows):
     """rows: (PLAYER, INJURED_ON, RETURNED, DAYS_MISSED, flag, row_pos)."""
     return spark.createDataFrame([(p, "BOS", a, b, d, f, pos) for p, a, b, d, f, pos in rows], schemas.INJURIES)
+
+
+def shuffle_bytes(spark):
+    """Size of the shuffle files that a local session keeps."""
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    files = [files.apply(i) for i in range(files.size())]
+    return sum(f.length() for f in files if f.getName().startswith("shuffle_"))
