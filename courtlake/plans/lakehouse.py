@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
@@ -192,7 +193,7 @@ class Lakehouse:
         failed delivery and leaves a stored table as it is."""
         path = self.path(step.layer, step.name)
         if step.layer != "bronze" or not df.isEmpty() or not storage.path_exists(self.spark, path):
-            storage.replace_table(df, path, step.partition_by)
+            storage.replace_table(df, path, step.partition_by, cluster=False)
         return self.table(step.layer, step.name).count()
 
     def run(self, resume: bool = False, stop_after: int | None = None) -> DataFrame:
@@ -223,7 +224,9 @@ class Lakehouse:
             if not marts_started and any(st.layer == "gold" for st in ready):
                 require_sound_keys(self.star_schema())
                 marts_started = True
-            with ThreadPoolExecutor(max_workers=min(self.parallel, len(ready))) as pool:
+            loads = any(st.layer == "bronze" for st in ready)
+            with (storage.open_files(self.spark) if loads else nullcontext(),
+                  ThreadPoolExecutor(max_workers=min(self.parallel, len(ready))) as pool):
                 done = list(pool.map(lambda st: (st, self._build_and_store(run_id, st)), ready))
             for st, rows in done:
                 counts[(st.layer, st.name)] = rows
@@ -251,14 +254,16 @@ class Lakehouse:
         for name, lines, season in (("stats", stats, F.col("season")), ("awards", awards, season_from_end_year("season"))):
             partitions, schema = PAGE_TABLES[name]
             lines = storage.materialize(lines.select(*schema.fieldNames()))
-            if storage.guarded_load(lines, self.path("bronze", name), partitions):
+            with storage.open_files(self.spark):
+                loaded = storage.guarded_load(lines, self.path("bronze", name), partitions)
+            if loaded:
                 changed |= {r["season"] for r in lines.select(season.alias("season")).distinct().collect()}
         if not changed:
             return
         for step in self.steps:
             if (step.layer, step.name) == ("silver", "stats"):
                 fact = step.build(self, F.col("season").isin(*changed))
-                storage.overwrite_partitions(fact, self.path("silver", "stats"), step.partition_by)
+                storage.overwrite_partitions(fact, self.path("silver", "stats"), step.partition_by, cluster=False)
                 require_sound_keys(self.star_schema())
             elif step.layer == "gold" or step.name == "dim_awards":
                 self._store(step, step.build(self))

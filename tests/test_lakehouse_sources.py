@@ -68,6 +68,19 @@ def test_empty_delivery_keeps_stored_rows(spark, sample_dir, scratch):
     assert 0 < house.table("bronze", "stats").where("season != '2021_22'").count() < stored
 
 
+def test_tables_are_stored_without_a_shuffle(spark, scratch):
+    lines = helpers.stats_df(spark, [{"Name": f"Player {i} BOS", "season": f"20{10 + i % 9}_{11 + i % 9}", "season_phase": "Regular"}
+                                     for i in range(2000)])
+    house = lakehouse.Lakehouse(spark, scratch, scratch)
+    step = next(s for s in house.steps if (s.layer, s.name) == ("bronze", "stats"))
+    house._schemas["bronze", "stats"] = lines.schema
+    before = helpers.shuffle_bytes(spark)
+    with storage.open_files(spark):
+        assert house._store(step, lines) == 2000
+    assert helpers.shuffle_bytes(spark) - before < 2000  # the row count's own
+    assert rows(house.table("bronze", "stats").select(*lines.columns)) == rows(lines)
+
+
 def test_key_audit_counts_faults(spark):
     tables = {name: spark.createDataFrame([(1,), (2,)], "SK int") for name in audit.GENERATED if name != "fact_stats"}
     fact = spark.createDataFrame([(1, 1, None, 2, [1, 2], [1, 9, 9]), (2, 7, 1, 2, None, []), (2, None, 1, 1, [], None),
